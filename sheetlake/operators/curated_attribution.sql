@@ -1,0 +1,69 @@
+-- Curated attribution rows, stated in plain SQL (DuckDB dialect) over the
+-- sheet_rows table. Used by the tests as an independent statement of what
+-- curate_attribution returns. Arrays are 1-based here: cells[1] is column A.
+WITH sheets AS (
+    SELECT source_path, sheet_index,
+           max(row_num) AS last_row,
+           max(CASE WHEN row_num = 4 THEN cells[4] END) AS code_text,
+           max(CASE WHEN row_num = 4 THEN cells[5] END) AS date_text
+    FROM sheet_rows
+    GROUP BY source_path, sheet_index
+),
+meta AS (
+    SELECT source_path, sheet_index, last_row,
+           nullif(upper(trim(code_text, ' ')), '') AS code,
+           CASE WHEN regexp_full_match(upper(trim(date_text, ' ')), '[0-9]{1,2}-[A-Z]{3}-[0-9]{4}')
+                THEN CAST(try_strptime(upper(trim(date_text, ' ')), '%d-%b-%Y') AS DATE) END AS rdate
+    FROM sheets
+),
+body AS (
+    SELECT r.source_path, r.sheet_index, r.sheet_name, r.row_num, r.cells, m.code, m.rdate,
+           replace(trim(r.cells[5], ' '), ',', '') AS level_txt
+    FROM sheet_rows r
+    JOIN meta m ON r.source_path = m.source_path AND r.sheet_index = m.sheet_index
+    WHERE r.row_num > 6 AND r.row_num <= m.last_row - 4
+      AND m.code IS NOT NULL AND m.rdate IS NOT NULL
+      AND regexp_full_match(trim(r.sheet_name, ' '),
+            'ESG Active-(Classical GICS|Total Exposure|ESG Risk Score|Controversy Sco|CO2 Emissions|Waste Intensity|ESG Risk Moment|NNIP Risk Indic|Water Intensity)\s*(\([0-9]+\))?')
+),
+lv AS (
+    SELECT *,
+           CASE WHEN regexp_full_match(level_txt, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                THEN TRY_CAST(level_txt AS DOUBLE) END AS level_d,
+           regexp_extract(trim(sheet_name, ' '), '\(([0-9]+)\)$', 1) AS suffix
+    FROM body
+),
+kept AS (
+    SELECT *, CAST(level_d AS INTEGER) AS lvl,
+           CASE WHEN suffix = '' THEN 'MTD' WHEN suffix = '1' THEN 'QTD' WHEN suffix = '2' THEN 'YTD' END AS lens,
+           coalesce(nullif(cells[2], ''), cells[3]) AS key_x,
+           [replace(trim(c, ' '), ',', '') FOR c IN cells[7:17]] AS mtxt
+    FROM lv
+    WHERE level_d = floor(level_d) AND abs(level_d) < 2147483648 AND level_d NOT IN (1, 2)
+),
+typed AS (
+    SELECT *,
+           [CASE WHEN t IS NULL OR NOT regexp_full_match(t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN NULL
+                 WHEN TRY_CAST(t AS DOUBLE) < -1 OR TRY_CAST(t AS DOUBLE) > 1000000 THEN CAST(0 AS DECIMAL(28,10))
+                 ELSE TRY_CAST(t AS DECIMAL(28,10)) END FOR t IN mtxt] AS m
+    FROM kept
+)
+SELECT source_path, sheet_index, sheet_name, row_num,
+       cells[1] AS Description, cells[2] AS Filter_Level_1, cells[3] AS Filter_Level_2,
+       cells[4] AS Filter_Level_3, lvl AS Level, cells[6] AS CUSIP,
+       m[1] AS Portfolio_weight, m[2] AS Benchmark_weight, m[3] AS Active_weight,
+       m[4] AS Portfolio_return, m[5] AS Benchmark_return, m[6] AS Active_return,
+       m[7] AS Portfolio_returncontribution, m[8] AS Benchmark_returncontribution,
+       m[9] AS Active_returncontribution, m[10] AS Sector_Allocation, m[11] AS Security_Selection,
+       lens AS time_lens,
+       CASE WHEN key_x IS NOT NULL AND key_x <> ''
+                 AND key_x NOT IN ('Layout', 'ESG Active Attributions MTD', 'Filter Level 1', 'Filter Level 2', 'Portfolio Full Name')
+                 AND lens IS NOT NULL
+            THEN concat_ws('_', code, upper(strftime(rdate, '%d-%b-%Y')), lens, coalesce(cells[2], ''), cells[3]) END AS Unique_id,
+       code AS Portfolio_Code,
+       strftime(rdate, '%Y') AS Year, upper(strftime(rdate, '%b')) AS Month, strftime(rdate, '%d') AS Day,
+       rdate AS Reporting_Date,
+       CASE WHEN starts_with(trim(regexp_replace(trim(sheet_name, ' '), '\(([0-9]+)\)$', ''), ' '), 'ESG Active-')
+            THEN trim(substr(trim(regexp_replace(trim(sheet_name, ' '), '\(([0-9]+)\)$', ''), ' '), 12), ' ')
+            ELSE trim(regexp_replace(trim(sheet_name, ' '), '\(([0-9]+)\)$', ''), ' ') END AS dimension
+FROM typed
