@@ -73,8 +73,8 @@ def _stamp_sheet(rows: DataFrame, layout: ReportLayout) -> DataFrame:
     )
 
 
-def curate_attribution(sheet_rows: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Curated attribution rows: one per kept body row of every usable sheet.
+def kept_body_rows(sheet_rows: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Rows that curation keeps, still as text cells, with their sheet's code and date.
 
     A sheet is usable when its trimmed name is a report sheet, D4 holds a
     code and E4 a valid DD-MON-YYYY date. Kept rows lie after the preamble,
@@ -96,13 +96,37 @@ def curate_attribution(sheet_rows: DataFrame, layout: ReportLayout = DEFAULT_LAY
         F.col("_candidate")
         & (F.col("row_num") <= F.col("_last_row") - layout.trailing_rows)
     )
-    kept = kept.withColumns(
-        {
-            "Portfolio_Code": V.portfolio_code("_code_text"),
-            "Reporting_Date": V.report_date("_date_text"),
-        }
-    ).filter(F.col("Portfolio_Code").isNotNull() & F.col("Reporting_Date").isNotNull())
+    return (
+        kept.withColumns(
+            {
+                "Portfolio_Code": V.portfolio_code("_code_text"),
+                "Reporting_Date": V.report_date("_date_text"),
+            }
+        )
+        .filter(F.col("Portfolio_Code").isNotNull() & F.col("Reporting_Date").isNotNull())
+        .select(*SHEET_KEY, "sheet_name", "row_num", "cells", "Portfolio_Code", "Reporting_Date")
+    )
+
 
+def usable_sheet_rows(sheet_rows: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Every row of the sheets curation accepts (report name, code and date valid)."""
+    rows = sheet_rows.filter(S.is_report_sheet("sheet_name", layout.dimensions)).select(
+        *SHEET_KEY, "sheet_name", "row_num", F.slice("cells", 1, len(layout.columns)).alias("cells")
+    )
+    stamped = _stamp_sheet(rows, layout)
+    return stamped.filter(
+        V.portfolio_code("_code_text").isNotNull() & V.report_date("_date_text").isNotNull()
+    ).select(*SHEET_KEY, "sheet_name", "row_num", "cells")
+
+
+def curate_attribution(sheet_rows: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Curated attribution rows: one per kept body row of every usable sheet.
+
+    Text cells are kept exactly; Level becomes an int and the measures
+    decimals, with the range rule applied. Each row is stamped with its
+    sheet's lens, dimension, portfolio code, reporting date and record key.
+    """
+    kept = kept_body_rows(sheet_rows, layout)
     lens = S.time_lens_by_suffix("sheet_name")
     key = S.record_key(
         "Portfolio_Code",
@@ -233,6 +257,8 @@ def merge_reports(frames: list[DataFrame]) -> DataFrame:
 
 __all__ = [
     "BP_MEASURES",
+    "kept_body_rows",
+    "usable_sheet_rows",
     "CURATED_COLUMNS",
     "MEASURES",
     "curate_attribution",
