@@ -132,9 +132,18 @@ def duplicate_landings(landed: DataFrame) -> DataFrame:
 
 
 def ledger_compaction(ledger: DataFrame) -> DataFrame:
-    """One ledger entry per processed delivery path; replays collapse."""
+    """One ledger entry per processed delivery path; replays collapse.
+
+    The entry's name is the recorded name that equals the path's base name
+    when there is one, else the earliest record's name.
+    """
+    base = F.substring_index("path", "/", -1)
+    name = F.coalesce(
+        F.max(F.when(F.col("name") == base, F.col("name"))),
+        F.min_by("name", F.struct("recorded_at", "batch_id", "name")),
+    )
     return ledger.groupBy("path").agg(
-        F.min_by("name", F.struct("recorded_at", "batch_id")).alias("name"),
+        name.alias("name"),
         F.min("batch_id").alias("first_batch"),
         F.min("recorded_at").alias("first_recorded"),
         F.count(F.lit(1)).alias("entries"),
