@@ -64,3 +64,18 @@ DATE_STYLES = (
     '<numFmt numFmtId="166" formatCode="0.00&quot;d&quot;"/></numFmts>'
     '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="165"/><xf numFmtId="166"/></cellXfs></styleSheet>'
 )
+
+
+def sheet_xml(rows: dict[int, list]) -> str:
+    """sheetData XML for {row_num: cells}, every value an inline string."""
+    out = []
+    for n in sorted(rows):
+        cells = []
+        for i, v in enumerate(rows[n]):
+            if v is None:
+                continue
+            ref = f"{chr(ord('A') + i)}{n}"
+            text = str(v).replace("&", "&amp;").replace("<", "&lt;")
+            cells.append(f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>')
+        out.append(f'<row r="{n}">{"".join(cells)}</row>')
+    return "".join(out)
