@@ -15,6 +15,8 @@ from sheetlake.layout import MEASURE_TYPE
 # A plain decimal number with an optional exponent. NaN, infinities, hex and
 # type suffixes are not numbers in a report.
 NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# The only characters such a number uses.
+NUMBER_CHARS = "0123456789eE+-."
 
 # A report date such as 30-SEP-2020 (month name in any case).
 REPORT_DATE_PATTERN = r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}$"
@@ -26,24 +28,31 @@ def _col(c: Column | str) -> Column:
 
 def number_text(c: Column | str) -> Column:
     """Cell text trimmed of spaces and stripped of thousands separators."""
-    return F.regexp_replace(F.trim(_col(c)), ",", "")
+    return F.replace(F.trim(_col(c)), F.lit(","), F.lit(""))
+
+
+def _plain_number(txt: Column) -> Column:
+    """True when ``txt`` uses only digits, sign, point and exponent characters
+    and casts to a double. Together this is the plain decimal form: NaN,
+    infinities, hex and type suffixes are refused without a regex per cell."""
+    return (F.translate(txt, NUMBER_CHARS, "") == "") & txt.try_cast("double").isNotNull()
 
 
 def is_number(c: Column | str) -> Column:
     """True when the cell reads as a finite number, false otherwise (also for NULL)."""
-    return F.coalesce(number_text(c).rlike(NUMBER_PATTERN), F.lit(False))
+    return F.coalesce(_plain_number(number_text(c)), F.lit(False))
 
 
 def measure_double(c: Column | str) -> Column:
     """The cell as a double, NULL when it does not read as a finite number."""
     txt = number_text(c)
-    return F.when(txt.rlike(NUMBER_PATTERN), txt.try_cast("double"))
+    return F.when(F.translate(txt, NUMBER_CHARS, "") == "", txt.try_cast("double"))
 
 
 def measure_decimal(c: Column | str, data_type: str = MEASURE_TYPE) -> Column:
     """The cell as a decimal; NULL when unreadable or outside the type's range."""
     txt = number_text(c)
-    return F.when(txt.rlike(NUMBER_PATTERN), txt.try_cast(data_type))
+    return F.when(_plain_number(txt), txt.try_cast(data_type))
 
 
 def bounded_measure(
@@ -73,7 +82,7 @@ def bounded_measure(
 
 def level_value(c: Column | str) -> Column:
     """Column E as an int when it holds an integral number ('3', '3.0'), else NULL."""
-    d = measure_double(F.trim(_col(c)))
+    d = measure_double(c)
     integral = (d == F.floor(d)) & (F.abs(d) < F.lit(2147483648.0))
     return F.when(integral, d.cast("int"))
 

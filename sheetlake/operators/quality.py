@@ -7,7 +7,9 @@ key, so it costs a single exchange.
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -198,37 +200,55 @@ PARENT_LINK_SCHEMA = StructType(
 )
 
 
-def _link_parents(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Previous-smaller-level scan over one sheet, in row order.
+def _link_parents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Previous-smaller-level scan over rows sorted by sheet and row number.
 
-    The stack holds the current ancestor chain (strictly increasing levels),
-    so a row's parent is the top after popping rows at its level or deeper,
-    its depth is the stack height and its root the stack bottom.
+    The stack holds the current row's ancestor chain (strictly increasing
+    levels): a row's parent is the top after popping rows at its level or
+    deeper, its depth is the stack height and its root the stack bottom. The
+    stack empties at every sheet boundary and persists across Arrow batches,
+    so a sheet may span batches.
     """
-    pdf = pdf.sort_values("row_num", kind="stable")
-    parents, depths, roots = [], [], []
     stack: list[tuple[int, int]] = []
-    for rn, lvl in zip(pdf["row_num"].tolist(), pdf["level"].tolist()):
-        while stack and stack[-1][1] >= lvl:
-            stack.pop()
-        parents.append(stack[-1][0] if stack else None)
-        depths.append(len(stack))
-        roots.append(stack[0][0] if stack else rn)
-        stack.append((rn, lvl))
-    out = pdf[["source_path", "sheet_index", "row_num", "level"]].copy()
-    out["parent_row_num"] = pd.array(parents, dtype="Int32")
-    out["depth"] = pd.array(depths, dtype="Int32")
-    out["root_row_num"] = pd.array(roots, dtype="Int32")
-    return out
+    current = None
+    for batch in batches:
+        paths = batch.column("source_path").to_pylist()
+        sheets = batch.column("sheet_index").to_pylist()
+        rows = batch.column("row_num").to_pylist()
+        levels = batch.column("level").to_pylist()
+        parents, depths, roots = [], [], []
+        for path, sheet, rn, lvl in zip(paths, sheets, rows, levels):
+            if (path, sheet) != current:
+                current, stack = (path, sheet), []
+            while stack and stack[-1][1] >= lvl:
+                stack.pop()
+            parents.append(stack[-1][0] if stack else None)
+            depths.append(len(stack))
+            roots.append(stack[0][0] if stack else rn)
+            stack.append((rn, lvl))
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("source_path"),
+                batch.column("sheet_index"),
+                batch.column("row_num"),
+                batch.column("level"),
+                pa.array(parents, pa.int32()),
+                pa.array(depths, pa.int32()),
+                pa.array(roots, pa.int32()),
+            ],
+            names=[f.name for f in PARENT_LINK_SCHEMA.fields],
+        )
 
 
 def parent_row_links(sheet_rows: DataFrame, first_body_row: int = 8, trailing_rows: int = 4, level_cell: int = 4) -> DataFrame:
     """Link every body row to its parent in the report hierarchy.
 
     The parent is the nearest earlier row of the same sheet with a smaller
-    level. Finding it is a sequential scan, so each sheet (bounded by the
-    spreadsheet row limit) is handled by one Arrow-batched pandas call after
-    a single exchange on the sheet key.
+    level, a sequential scan no window function expresses. Rows are
+    hash-partitioned by sheet once (the window that finds each sheet's last
+    row and the de-duplication reuse that exchange), sorted within each
+    partition, and scanned in one Arrow-batched pass per partition, so there
+    is no per-sheet task or call overhead and no sheet is ever collected.
     """
     slim = sheet_rows.select(
         *SHEET_KEY, "row_num", V.level_value(cell(level_cell)).alias("level")
@@ -241,5 +261,6 @@ def parent_row_links(sheet_rows: DataFrame, first_body_row: int = 8, trailing_ro
         )
         .select(*SHEET_KEY, "row_num", "level")
         .dropDuplicates(list(ROW_KEY))
+        .sortWithinPartitions(*SHEET_KEY, "row_num")
     )
-    return body.groupBy(*SHEET_KEY).applyInPandas(_link_parents, PARENT_LINK_SCHEMA)
+    return body.mapInArrow(_link_parents, PARENT_LINK_SCHEMA)
