@@ -275,14 +275,26 @@ def portfolio_style_clusters(curated: DataFrame, k: int = 4, features: int = 32,
 
     Profiles are standardised and clustered by Spark ML's KMeans (k-means||
     initialisation, iterations run as Spark jobs), so no profile passes
-    through the driver. Output: one row per portfolio and date with its
-    cluster and distance to the cluster centre.
+    through the driver; only the k cluster centres do. All dates are
+    clustered together, so a cluster names the same style on every date and
+    a portfolio's moves between clusters show style drift. ``k`` is lowered
+    to the number of profiles when there are fewer. Output: one row per
+    portfolio and date with its cluster and distance to the cluster centre.
     """
     prof = sector_profiles(curated, features)
+    n = prof.count()
+    if n < 2:
+        return prof.select(
+            "Reporting_Date",
+            "Portfolio_Code",
+            F.lit(0).alias("cluster"),
+            F.lit(0.0).alias("distance"),
+            "buckets",
+        )
     cols = [f"f{i}" for i in range(features)]
     vec = VectorAssembler(inputCols=cols, outputCol="raw").transform(prof)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=30).fit(scaled)
+    model = KMeans(k=min(k, n), seed=seed, featuresCol="features", predictionCol="cluster", maxIter=30).fit(scaled)
     out = model.transform(scaled)
     centers = model.clusterCenters()
     from pyspark.ml.functions import vector_to_array
