@@ -77,10 +77,23 @@ def holding_breadth(curated: DataFrame) -> DataFrame:
 
 
 def holding_sets(curated: DataFrame) -> DataFrame:
-    """Distinct (date, portfolio, CUSIP) holdings, with each set's size."""
-    h = gics_holdings(curated).select("Reporting_Date", "Portfolio_Code", "CUSIP").distinct()
-    sizes = h.groupBy("Reporting_Date", "Portfolio_Code").agg(F.count(F.lit(1)).alias("n"))
-    return h.join(sizes, ["Reporting_Date", "Portfolio_Code"])
+    """Distinct (date, portfolio, CUSIP) holdings, with each set's size ``n``.
+
+    De-duplication comes first, with map-side combining, so a hot portfolio
+    (the umbrella fund's many sleeves) reaches the window as its distinct
+    securities only; the set size is then a window count, not a join.
+    """
+    h = (
+        curated.filter(
+            (F.col("Level") == 4)
+            & F.col("CUSIP").isNotNull()
+            & (F.col("dimension") == GICS)
+            & (F.col("time_lens") == "MTD")
+        )
+        .select("Reporting_Date", "Portfolio_Code", "CUSIP")
+        .distinct()
+    )
+    return h.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("Reporting_Date", "Portfolio_Code")))
 
 
 def portfolio_holding_overlap(curated: DataFrame) -> DataFrame:

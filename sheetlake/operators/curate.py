@@ -55,8 +55,11 @@ CURATED_COLUMNS = (
 )
 
 
-def _level_kept(layout: ReportLayout):
+def _level_kept(layout: ReportLayout, levels: tuple[int, ...] | None = None):
+    """Rows whose level is integral and not excluded (or, with ``levels``, one of them)."""
     lvl = V.level_value(cell(layout.level_cell))
+    if levels is not None:
+        return lvl.isNotNull() & lvl.isin(*levels)
     return lvl.isNotNull() & ~lvl.isin(*layout.excluded_levels)
 
 
@@ -73,16 +76,19 @@ def _stamp_sheet(rows: DataFrame, layout: ReportLayout) -> DataFrame:
     )
 
 
-def kept_body_rows(sheet_rows: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
+def kept_body_rows(
+    sheet_rows: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT, levels: tuple[int, ...] | None = None
+) -> DataFrame:
     """Rows that curation keeps, still as text cells, with their sheet's code and date.
 
     A sheet is usable when its trimmed name is a report sheet, D4 holds a
     code and E4 a valid DD-MON-YYYY date. Kept rows lie after the preamble,
     before the footer, and carry an integral level not in the excluded
-    levels. Repeated input rows stay repeated.
+    levels (or, when ``levels`` is given, one of those levels). Repeated
+    input rows stay repeated.
     """
     width = len(layout.columns)
-    candidate = (F.col("row_num") > layout.leading_rows) & _level_kept(layout)
+    candidate = (F.col("row_num") > layout.leading_rows) & _level_kept(layout, levels)
     needed = candidate | (F.col("row_num") == layout.metadata_row)
     pre = sheet_rows.filter(S.is_report_sheet("sheet_name", layout.dimensions)).select(
         *SHEET_KEY,
@@ -119,14 +125,18 @@ def usable_sheet_rows(sheet_rows: DataFrame, layout: ReportLayout = DEFAULT_LAYO
     ).select(*SHEET_KEY, "sheet_name", "row_num", "cells")
 
 
-def curate_attribution(sheet_rows: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
+def curate_attribution(
+    sheet_rows: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT, levels: tuple[int, ...] | None = None
+) -> DataFrame:
     """Curated attribution rows: one per kept body row of every usable sheet.
 
     Text cells are kept exactly; Level becomes an int and the measures
     decimals, with the range rule applied. Each row is stamped with its
     sheet's lens, dimension, portfolio code, reporting date and record key.
+    ``levels`` keeps only those hierarchy levels instead of dropping the
+    layout's excluded ones (``(1,)`` gives each sheet's Total rows).
     """
-    kept = kept_body_rows(sheet_rows, layout)
+    kept = kept_body_rows(sheet_rows, layout, levels)
     lens = S.time_lens_by_suffix("sheet_name")
     key = S.record_key(
         "Portfolio_Code",
@@ -224,6 +234,24 @@ def curate_attribution_code_rules(sheet_rows: DataFrame, layout: ReportLayout =
     )
 
 
+def report_totals(sheet_rows: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """The level-1 Total row of every usable sheet, typed and stamped like curated rows."""
+    return curate_attribution(sheet_rows, layout, levels=(1,)).select(
+        "Portfolio_Code",
+        "Reporting_Date",
+        "time_lens",
+        "dimension",
+        *SHEET_KEY,
+        "row_num",
+        "Portfolio_weight",
+        "Benchmark_weight",
+        "Active_weight",
+        "Portfolio_return",
+        "Benchmark_return",
+        "Active_return",
+    )
+
+
 def reject_unusable_sheets(sheet_rows: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
     """One row per sheet that curation skips, with the first failing reason.
 
@@ -265,4 +293,5 @@ __all__ = [
     "curate_attribution_code_rules",
     "merge_reports",
     "reject_unusable_sheets",
+    "report_totals",
 ]

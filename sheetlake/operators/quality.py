@@ -28,7 +28,7 @@ def sheet_row_census(sheet_rows: DataFrame, first_body_row: int = 8, trailing_ro
 
     Copies of a row count once (distinct row numbers). One window adds the
     sheet's last row; the aggregation that follows is on the same key, so the
-    window's exchange serves both.
+    window's exchange serves both and the job has a single exchange.
     """
     slim = sheet_rows.select(
         *SHEET_KEY,
@@ -41,11 +41,14 @@ def sheet_row_census(sheet_rows: DataFrame, first_body_row: int = 8, trailing_ro
         (F.col("row_num") >= first_body_row) & (F.col("row_num") <= F.col("_last") - trailing_rows),
         F.col("row_num"),
     )
+    # Distinct row numbers are gathered per sheet (a set the spreadsheet row
+    # limit bounds) rather than counted with a distinct aggregate, which
+    # would need exchanges of its own.
     return slim.groupBy(*SHEET_KEY).agg(
         F.max("sheet_name").alias("sheet_name"),
-        F.count_distinct("row_num").alias("rows"),
+        F.size(F.collect_set("row_num")).cast("long").alias("rows"),
         F.max("row_num").alias("last_row"),
-        F.count_distinct(body).alias("body_rows"),
+        F.size(F.collect_set(body)).cast("long").alias("body_rows"),
         F.max("_header").alias("has_header"),
         F.max("_code").alias("has_code"),
     )

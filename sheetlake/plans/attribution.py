@@ -39,6 +39,11 @@ def curate_attribution_code_rules(spark: SparkSession, tables: str) -> DataFrame
     )
 
 
+def report_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Each usable sheet's level-1 Total row: portfolio, benchmark and active weight and return."""
+    return C.report_totals(read_sheet_rows(spark, tables))
+
+
 def reject_unusable_sheets(spark: SparkSession, tables: str) -> DataFrame:
     return C.reject_unusable_sheets(read_sheet_rows(spark, tables))
 
