@@ -55,19 +55,22 @@ def measure_decimal(c: Column | str, data_type: str = MEASURE_TYPE) -> Column:
     return F.when(_plain_number(txt), txt.try_cast(data_type))
 
 
-def bounded_measure(
-    c: Column | str,
+def apply_range_rule(
+    txt: Column | str,
+    d: Column | str,
     low: float | None = -1.0,
     high: float | None = 1_000_000.0,
     data_type: str = MEASURE_TYPE,
 ) -> Column:
-    """Range rule: a readable value below ``low`` or above ``high`` becomes 0.
+    """The range rule on a measure given its cleaned text and its double value.
 
-    The test runs on the double value so that huge numbers such as 1e+30,
-    which overflow the decimal type, are zeroed rather than lost. The bounds
-    themselves and NULL stay as they are. ``None`` disables a bound.
+    A value below ``low`` or above ``high`` becomes 0 (tested on the double,
+    so huge numbers such as 1e+30, which overflow the decimal type, are
+    zeroed rather than lost); the bounds themselves and NULL stay. ``None``
+    disables a bound. Taking the parsed double as an input lets a plan
+    compute it once per cell rather than once per branch.
     """
-    d = measure_double(c)
+    d = _col(d)
     out_of_range = F.lit(False)
     if low is not None:
         out_of_range = out_of_range | (d < F.lit(float(low)))
@@ -76,10 +79,20 @@ def bounded_measure(
     return (
         F.when(d.isNull(), F.lit(None).cast(data_type))
         .when(out_of_range, F.lit(0).cast(data_type))
-        .otherwise(measure_decimal(c, data_type))
+        .otherwise(_col(txt).try_cast(data_type))
     )
 
 
+def bounded_measure(
+    c: Column | str,
+    low: float | None = -1.0,
+    high: float | None = 1_000_000.0,
+    data_type: str = MEASURE_TYPE,
+) -> Column:
+    """Range rule on a raw cell: see ``apply_range_rule``."""
+    return apply_range_rule(number_text(c), measure_double(c), low, high, data_type)
+
+
 def level_value(c: Column | str) -> Column:
     """Column E as an int when it holds an integral number ('3', '3.0'), else NULL."""
     d = measure_double(c)

@@ -29,14 +29,7 @@ from sheetlake.layout import (
     MEASURES,
     ReportLayout,
 )
-from sheetlake.operators.rows import (
-    SHEET_KEY,
-    cell,
-    normalize_labels,
-    rewrite_values,
-    sheet_window,
-    zero_negatives,
-)
+from sheetlake.operators.rows import SHEET_KEY, cell, sheet_window, value_rewrite_rules
 
 CURATED_COLUMNS = (
     "source_path",
@@ -146,15 +139,23 @@ def curate_attribution(
         cell(2),
         S.key_eligible(cell(1), cell(2), layout.excluded_key_labels),
     )
+    # Cleaned text and double value of each measure are computed once in
+    # their own projection; the range rule then reads them as columns.
+    measure_pos = [i for i, name in enumerate(layout.columns) if name in layout.measures]
+    parsed = kept.select(
+        "*",
+        *[V.number_text(cell(i)).alias(f"_t{i}") for i in measure_pos],
+        *[V.measure_double(cell(i)).alias(f"_d{i}") for i in measure_pos],
+    )
     cols = []
     for i, name in enumerate(layout.columns):
         c = cell(i)
         if name == "Level":
             c = V.level_value(c)
         elif name in layout.measures:
-            c = V.bounded_measure(c, layout.low, layout.high)
+            c = V.apply_range_rule(f"_t{i}", f"_d{i}", layout.low, layout.high)
         cols.append(c.alias(name))
-    return kept.select(
+    return parsed.select(
         *SHEET_KEY,
         "sheet_name",
         "row_num",
@@ -176,19 +177,21 @@ def curate_attribution_code_rules(sheet_rows: DataFrame, layout: ReportLayout =
     Text test on Level instead of the numeric one and no footer trim; bp
     measures starting with '-' become 0.00 and no range rule applies; the lens
     comes from any digit in the sheet name; cell values are rewritten with the
-    column map. Keys use the filter levels as delivered, before the rewrite.
+    column map (see ``rewrite_values``). Keys use the filter levels as
+    delivered, before the rewrite. Each output column applies its own rewrite
+    rules, so columns a caller does not select cost nothing.
     """
     e = cell(layout.level_cell)
     text_level = F.coalesce(e.contains("Level") | (e.contains("3") & ~e.endswith("0")), F.lit(False))
     rows = sheet_rows.filter(S.is_report_sheet("sheet_name", layout.dimensions)).select(
         *SHEET_KEY, "sheet_name", "row_num", F.slice("cells", 1, len(layout.columns)).alias("cells")
     )
-    rows = zero_negatives(normalize_labels(rows, layout.code_cell, layout.date_cell))
     w = sheet_window()
     meta_row = F.col("row_num") == layout.metadata_row
+    code_label = F.replace(cell(layout.code_cell), F.lit("Portfolio Short Name"), F.lit("Portfolio Code"))
     stamped = rows.withColumns(
         {
-            "_code_text": F.max(F.when(meta_row, cell(layout.code_cell))).over(w),
+            "_code_text": F.max(F.when(meta_row, code_label)).over(w),
             "_date_text": F.max(F.when(meta_row, cell(layout.date_cell))).over(w),
         }
     ).filter((F.col("row_num") > layout.metadata_row) & text_level)
@@ -196,8 +199,6 @@ def curate_attribution_code_rules(sheet_rows: DataFrame, layout: ReportLayout =
         {
             "Portfolio_Code": V.portfolio_code("_code_text"),
             "Reporting_Date": V.report_date("_date_text"),
-            "_f1": cell(1),
-            "_f2": cell(2),
         }
     ).filter(F.col("Portfolio_Code").isNotNull() & F.col("Reporting_Date").isNotNull())
     lens = S.time_lens_by_substring("sheet_name")
@@ -205,26 +206,40 @@ def curate_attribution_code_rules(sheet_rows: DataFrame, layout: ReportLayout =
         "Portfolio_Code",
         V.date_text("Reporting_Date"),
         lens,
-        "_f1",
-        "_f2",
-        S.key_eligible("_f1", "_f2", layout.excluded_key_labels),
+        cell(1),
+        cell(2),
+        S.key_eligible(cell(1), cell(2), layout.excluded_key_labels),
     )
-    rewritten = rewrite_values(stamped.withColumn("time_lens", lens).withColumn("Unique_id", key))
+    rules = value_rewrite_rules()
+    bp = {layout.columns.index(c) for c in BP_MEASURES}
+
+    def rewritten(i: int):
+        x = cell(i)
+        if i == layout.code_cell:
+            x = F.replace(x, F.lit("Portfolio Short Name"), F.lit("Portfolio Code"))
+        if i == layout.date_cell:
+            x = F.replace(x, F.lit("Date"), F.lit("Reporting Date"))
+        if i in bp:
+            x = F.when(x.startswith("-"), F.lit("0.00")).otherwise(x)
+        for old, new in rules.get(i, []):
+            x = F.regexp_replace(x, old, new)
+        return x
+
     cols = []
     for i, name in enumerate(layout.columns):
-        c = cell(i)
+        c = rewritten(i)
         if name == "Level":
             c = F.trim(c)
         elif name in layout.measures:
             c = V.measure_decimal(c)
         cols.append(c.alias(name))
-    return rewritten.select(
+    return stamped.select(
         *SHEET_KEY,
         "sheet_name",
         "row_num",
         *cols,
-        "time_lens",
-        "Unique_id",
+        lens.alias("time_lens"),
+        key.alias("Unique_id"),
         "Portfolio_Code",
         V.date_year("Reporting_Date").alias("Year"),
         V.date_month("Reporting_Date").alias("Month"),

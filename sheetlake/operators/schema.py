@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetlake.functions.values import bounded_measure, level_value, measure_decimal
+from sheetlake.functions.values import apply_range_rule, level_value, measure_decimal, measure_double, number_text
 from sheetlake.layout import CELL_COLUMNS, COLUMN_MAP, HEADER_MARKER, MEASURES, MEASURE_TYPE
 from sheetlake.operators.rows import SHEET_KEY, cell
 
@@ -38,9 +38,15 @@ def apply_schema(df: DataFrame, keep: tuple[str, ...] = ("source_path", "sheet_i
 
 
 def _bounded(df: DataFrame, low, high, keep, measures) -> DataFrame:
-    return df.select(
+    pos = [CELL_COLUMNS.index(m) for m in measures]
+    parsed = df.select(
         *keep,
-        *[bounded_measure(cell(CELL_COLUMNS.index(m)), low, high).alias(m) for m in measures],
+        *[number_text(cell(i)).alias(f"_t{i}") for i in pos],
+        *[measure_double(cell(i)).alias(f"_d{i}") for i in pos],
+    )
+    return parsed.select(
+        *keep,
+        *[apply_range_rule(f"_t{i}", f"_d{i}", low, high).alias(m) for i, m in zip(pos, measures)],
     )
 
 
