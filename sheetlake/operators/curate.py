@@ -172,7 +172,7 @@ def curate_attribution(
 
 
 def curate_attribution_code_rules(sheet_rows: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Curation with the alternative rules of the original job.
+    """Curation with the legacy alternative rules.
 
     Text test on Level instead of the numeric one and no footer trim; bp
     measures starting with '-' become 0.00 and no range rule applies; the lens

@@ -1,4 +1,4 @@
--- Curation with the original job's alternative rules: text level test without
+-- Curation with the legacy alternative rules: text level test without
 -- footer trim, dash-to-zero on bp measures, digit-anywhere lens, value rewrites.
 WITH s AS ({{sheet_info}}),
 r AS (

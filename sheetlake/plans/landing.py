@@ -14,7 +14,7 @@ from sheetlake.io import read_table, work_dir
 from sheetlake.operators import landing as L
 from sheetlake.operators import trips as T
 
-# The delivery the original job treats as current when none is given.
+# The delivery treated as current when none is given (the legacy monthly default).
 DEFAULT_CURRENT_DELIVERY = "30_09_2020.zip"
 # Reference time for landing ages when none is given.
 DEFAULT_AS_OF = dt.datetime(2024, 1, 1)
