@@ -1,15 +1,16 @@
 """Curation of decoded report sheets into the typed, keyed attribution table.
 
-``curate_attribution`` is one lazy plan with a single exchange: rows are
-hash-partitioned on the sheet key ``(source_path, sheet_index)`` and one
-window computes each sheet's last physical row, portfolio code (D4) and date
-(E4). Everything else is row-local projection and filtering, so the plan's
-size does not depend on the number of sheets. A sheet is bounded by the
-spreadsheet row limit, so no window partition can grow with the data.
-
-Before the exchange, rows of unknown sheets are dropped and rows that can
-never be kept lose their cells: they still travel (their row number decides
-where the footer starts) but cost a few bytes each.
+Each sheet's facts (last physical row, portfolio code in D4, date in E4)
+come from one aggregation over the sheet key. Partial aggregation runs
+before its exchange, so that exchange carries about one row per sheet and
+task, and copies of a workbook collapse map-side. The facts are joined back
+to the rows that can be kept (after the preamble, with a kept level): rows
+that can never be kept do not travel at all. The join is an ordinary
+equi-join on the sheet key, which adaptive execution can broadcast (when
+the measured facts are small) or split (when one sheet key is hot, such as a
+workbook delivered many times under one path); a window over the sheet key
+could do neither. Everything else is row-local projection and filtering, so
+the plan's size does not depend on the number of sheets.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from sheetlake.layout import (
     MEASURES,
     ReportLayout,
 )
-from sheetlake.operators.rows import SHEET_KEY, cell, sheet_window, value_rewrite_rules
+from sheetlake.operators.rows import SHEET_KEY, cell, value_rewrite_rules
 
 CURATED_COLUMNS = (
     "source_path",
@@ -56,16 +57,33 @@ def _level_kept(layout: ReportLayout, levels: tuple[int, ...] | None = None):
     return lvl.isNotNull() & ~lvl.isin(*layout.excluded_levels)
 
 
-def _stamp_sheet(rows: DataFrame, layout: ReportLayout) -> DataFrame:
-    """One window over the sheet key: last row, code text and date text."""
-    w = sheet_window()
+def sheet_facts(sheet_rows: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """One row per sheet: its name, last physical row, and the D4/E4 texts.
+
+    Blank rows are absent from ``sheet_rows`` but the last row is a physical
+    row number, so a footer that starts with a blank row is still counted.
+    """
     meta_row = F.col("row_num") == layout.metadata_row
-    return rows.withColumns(
-        {
-            "_last_row": F.max("row_num").over(w),
-            "_code_text": F.max(F.when(meta_row, cell(layout.code_cell))).over(w),
-            "_date_text": F.max(F.when(meta_row, cell(layout.date_cell))).over(w),
-        }
+    return sheet_rows.groupBy(*SHEET_KEY).agg(
+        F.max("sheet_name").alias("_sheet_name"),
+        F.max("row_num").alias("_last_row"),
+        F.max(F.when(meta_row, cell(layout.code_cell))).alias("_code_text"),
+        F.max(F.when(meta_row, cell(layout.date_cell))).alias("_date_text"),
+    )
+
+
+def usable_sheets(sheet_rows: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Sheets curation accepts: report name, code and date valid; with their facts."""
+    known = sheet_rows.filter(S.is_report_sheet("sheet_name", layout.dimensions))
+    return (
+        sheet_facts(known.select(*SHEET_KEY, "sheet_name", "row_num", "cells"), layout)
+        .select(
+            *SHEET_KEY,
+            "_last_row",
+            V.portfolio_code("_code_text").alias("Portfolio_Code"),
+            V.report_date("_date_text").alias("Reporting_Date"),
+        )
+        .filter(F.col("Portfolio_Code").isNotNull() & F.col("Reporting_Date").isNotNull())
     )
 
 
@@ -82,40 +100,22 @@ def kept_body_rows(
     """
     width = len(layout.columns)
     candidate = (F.col("row_num") > layout.leading_rows) & _level_kept(layout, levels)
-    needed = candidate | (F.col("row_num") == layout.metadata_row)
-    pre = sheet_rows.filter(S.is_report_sheet("sheet_name", layout.dimensions)).select(
-        *SHEET_KEY,
-        "sheet_name",
-        "row_num",
-        F.when(needed, F.slice("cells", 1, width)).alias("cells"),
-        candidate.alias("_candidate"),
+    body = (
+        sheet_rows.filter(S.is_report_sheet("sheet_name", layout.dimensions) & candidate)
+        .select(*SHEET_KEY, "sheet_name", "row_num", F.slice("cells", 1, width).alias("cells"))
     )
-    stamped = _stamp_sheet(pre, layout)
-    kept = stamped.filter(
-        F.col("_candidate")
-        & (F.col("row_num") <= F.col("_last_row") - layout.trailing_rows)
-    )
-    return (
-        kept.withColumns(
-            {
-                "Portfolio_Code": V.portfolio_code("_code_text"),
-                "Reporting_Date": V.report_date("_date_text"),
-            }
-        )
-        .filter(F.col("Portfolio_Code").isNotNull() & F.col("Reporting_Date").isNotNull())
-        .select(*SHEET_KEY, "sheet_name", "row_num", "cells", "Portfolio_Code", "Reporting_Date")
+    kept = body.join(usable_sheets(sheet_rows, layout), list(SHEET_KEY)).filter(
+        F.col("row_num") <= F.col("_last_row") - layout.trailing_rows
     )
+    return kept.select(*SHEET_KEY, "sheet_name", "row_num", "cells", "Portfolio_Code", "Reporting_Date")
 
 
 def usable_sheet_rows(sheet_rows: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Every row of the sheets curation accepts (report name, code and date valid)."""
-    rows = sheet_rows.filter(S.is_report_sheet("sheet_name", layout.dimensions)).select(
+    rows = sheet_rows.select(
         *SHEET_KEY, "sheet_name", "row_num", F.slice("cells", 1, len(layout.columns)).alias("cells")
     )
-    stamped = _stamp_sheet(rows, layout)
-    return stamped.filter(
-        V.portfolio_code("_code_text").isNotNull() & V.report_date("_date_text").isNotNull()
-    ).select(*SHEET_KEY, "sheet_name", "row_num", "cells")
+    return rows.join(usable_sheets(sheet_rows, layout).select(*SHEET_KEY), list(SHEET_KEY), "left_semi")
 
 
 def curate_attribution(
@@ -183,24 +183,24 @@ def curate_attribution_code_rules(sheet_rows: DataFrame, layout: ReportLayout =
     """
     e = cell(layout.level_cell)
     text_level = F.coalesce(e.contains("Level") | (e.contains("3") & ~e.endswith("0")), F.lit(False))
-    rows = sheet_rows.filter(S.is_report_sheet("sheet_name", layout.dimensions)).select(
+    known = sheet_rows.filter(S.is_report_sheet("sheet_name", layout.dimensions))
+    rows = known.filter((F.col("row_num") > layout.metadata_row) & text_level).select(
         *SHEET_KEY, "sheet_name", "row_num", F.slice("cells", 1, len(layout.columns)).alias("cells")
     )
-    w = sheet_window()
     meta_row = F.col("row_num") == layout.metadata_row
     code_label = F.replace(cell(layout.code_cell), F.lit("Portfolio Short Name"), F.lit("Portfolio Code"))
-    stamped = rows.withColumns(
-        {
-            "_code_text": F.max(F.when(meta_row, code_label)).over(w),
-            "_date_text": F.max(F.when(meta_row, cell(layout.date_cell))).over(w),
-        }
-    ).filter((F.col("row_num") > layout.metadata_row) & text_level)
-    stamped = stamped.withColumns(
-        {
-            "Portfolio_Code": V.portfolio_code("_code_text"),
-            "Reporting_Date": V.report_date("_date_text"),
-        }
-    ).filter(F.col("Portfolio_Code").isNotNull() & F.col("Reporting_Date").isNotNull())
+    facts = (
+        known.filter(meta_row)
+        .groupBy(*SHEET_KEY)
+        .agg(F.max(code_label).alias("_code_text"), F.max(cell(layout.date_cell)).alias("_date_text"))
+        .select(
+            *SHEET_KEY,
+            V.portfolio_code("_code_text").alias("Portfolio_Code"),
+            V.report_date("_date_text").alias("Reporting_Date"),
+        )
+        .filter(F.col("Portfolio_Code").isNotNull() & F.col("Reporting_Date").isNotNull())
+    )
+    stamped = rows.join(facts, list(SHEET_KEY))
     lens = S.time_lens_by_substring("sheet_name")
     key = S.record_key(
         "Portfolio_Code",
@@ -301,7 +301,9 @@ def merge_reports(frames: list[DataFrame]) -> DataFrame:
 __all__ = [
     "BP_MEASURES",
     "kept_body_rows",
+    "sheet_facts",
     "usable_sheet_rows",
+    "usable_sheets",
     "CURATED_COLUMNS",
     "MEASURES",
     "curate_attribution",

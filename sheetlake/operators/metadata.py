@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sheetlake.functions import sheets as S
 from sheetlake.functions import values as V
 from sheetlake.layout import EXCLUDED_KEY_LABELS
-from sheetlake.operators.rows import SHEET_KEY, cell, sheet_window
+from sheetlake.operators.rows import SHEET_KEY, cell
 
 
 def metadata_cell(row: int, position: int):
@@ -41,15 +41,18 @@ def stamp_metadata(
 ) -> DataFrame:
     """Put the sheet's code, reporting date and date parts on each of its rows.
 
-    One window over the sheet key; it must run before the preamble (row 4)
-    is dropped.
+    The sheet's D4 and E4 come from an aggregation over row 4 only, joined
+    back on the sheet key; it must run before the preamble (row 4) is dropped.
     """
-    w = sheet_window()
-    code = F.max(metadata_cell(metadata_row, code_cell)).over(w)
-    date_txt = F.max(metadata_cell(metadata_row, date_cell)).over(w)
+    facts = (
+        df.filter(F.col("row_num") == metadata_row)
+        .groupBy(*SHEET_KEY)
+        .agg(F.max(cell(code_cell)).alias("_code_text"), F.max(cell(date_cell)).alias("_date_text"))
+    )
     return (
-        df.withColumn("Portfolio_Code", V.portfolio_code(code))
-        .withColumn("Reporting_Date", V.report_date(date_txt))
+        df.join(facts, list(SHEET_KEY), "left")
+        .withColumn("Portfolio_Code", V.portfolio_code("_code_text"))
+        .withColumn("Reporting_Date", V.report_date("_date_text"))
         .withColumns(
             {
                 "Year": V.date_year("Reporting_Date"),
@@ -57,6 +60,7 @@ def stamp_metadata(
                 "Day": V.date_day("Reporting_Date"),
             }
         )
+        .drop("_code_text", "_date_text")
     )
 
 

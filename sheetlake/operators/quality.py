@@ -1,8 +1,8 @@
 """Ingestion monitoring and data-quality reports over sheet rows and curated rows.
 
-Each report is an aggregation with partial (map-side) combining, or one
-window over the sheet key followed by an aggregation on a superset of that
-key, so it costs a single exchange.
+Each report is an aggregation with partial (map-side) combining, a join of
+such an aggregate back to the rows that need it, or, where rows of a sheet
+must be seen in order, a window over de-duplicated rows of one sheet.
 """
 
 from __future__ import annotations
@@ -26,31 +26,27 @@ ROW_KEY = ("source_path", "sheet_index", "row_num")
 def sheet_row_census(sheet_rows: DataFrame, first_body_row: int = 8, trailing_rows: int = 4) -> DataFrame:
     """Per sheet: physical rows, last row, body rows, header and code presence.
 
-    Copies of a row count once (distinct row numbers). One window adds the
-    sheet's last row; the aggregation that follows is on the same key, so the
-    window's exchange serves both and the job has a single exchange.
+    One aggregation over the sheet key. Copies of a row count once: the
+    distinct row numbers are gathered as a set (bounded by the spreadsheet
+    row limit, and merged map-side, so copies never pile up), and body rows
+    are counted on that set once the sheet's last row is known.
     """
-    slim = sheet_rows.select(
-        *SHEET_KEY,
-        "sheet_name",
-        "row_num",
-        ((F.col("row_num") == 7) & F.coalesce(cell(3) == HEADER_MARKER, F.lit(False))).alias("_header"),
-        ((F.col("row_num") == 4) & F.coalesce(F.trim(cell(3)) != "", F.lit(False))).alias("_code"),
-    ).withColumn("_last", F.max("row_num").over(sheet_window()))
-    body = F.when(
-        (F.col("row_num") >= first_body_row) & (F.col("row_num") <= F.col("_last") - trailing_rows),
-        F.col("row_num"),
-    )
-    # Distinct row numbers are gathered per sheet (a set the spreadsheet row
-    # limit bounds) rather than counted with a distinct aggregate, which
-    # would need exchanges of its own.
-    return slim.groupBy(*SHEET_KEY).agg(
+    agg = sheet_rows.groupBy(*SHEET_KEY).agg(
         F.max("sheet_name").alias("sheet_name"),
-        F.size(F.collect_set("row_num")).cast("long").alias("rows"),
+        F.collect_set("row_num").alias("_rows"),
         F.max("row_num").alias("last_row"),
-        F.size(F.collect_set(body)).cast("long").alias("body_rows"),
-        F.max("_header").alias("has_header"),
-        F.max("_code").alias("has_code"),
+        F.max((F.col("row_num") == 7) & F.coalesce(cell(3) == HEADER_MARKER, F.lit(False))).alias("has_header"),
+        F.max((F.col("row_num") == 4) & F.coalesce(F.trim(cell(3)) != "", F.lit(False))).alias("has_code"),
+    )
+    body = F.filter("_rows", lambda r: (r >= first_body_row) & (r <= F.col("last_row") - trailing_rows))
+    return agg.select(
+        *SHEET_KEY,
+        "sheet_name",
+        F.size("_rows").cast("long").alias("rows"),
+        "last_row",
+        F.size(body).cast("long").alias("body_rows"),
+        "has_header",
+        "has_code",
     )
 
 
@@ -101,20 +97,19 @@ def measure_parse_failures(
 ) -> DataFrame:
     """Distinct unreadable measure texts in report bodies, with counts.
 
-    Failing cells are picked out before the exchange, so rows travel with a
-    (usually empty) array rather than all their cells.
+    Failing cells are picked out before any exchange, and only rows with a
+    failing cell travel to meet their sheet's last row number.
     """
     first = CELL_COLUMNS.index(measures[0])
     fails = F.filter(
         F.slice("cells", first + 1, len(measures)),
         lambda x: x.isNotNull() & ~V.is_number(x),
     )
-    slim = sheet_rows.select(*SHEET_KEY, "row_num", fails.alias("_fails"))
-    body = slim.withColumn("_last", F.max("row_num").over(sheet_window())).filter(
-        (F.col("row_num") >= first_body_row)
-        & (F.col("row_num") <= F.col("_last") - trailing_rows)
-        & (F.size("_fails") > 0)
+    last = sheet_rows.groupBy(*SHEET_KEY).agg(F.max("row_num").alias("_last"))
+    failing = sheet_rows.select(*SHEET_KEY, "row_num", fails.alias("_fails")).filter(
+        (F.col("row_num") >= first_body_row) & (F.size("_fails") > 0)
     )
+    body = failing.join(last, list(SHEET_KEY)).filter(F.col("row_num") <= F.col("_last") - trailing_rows)
     return (
         body.select("source_path", F.explode("_fails").alias("value"))
         .groupBy("value")
@@ -166,22 +161,23 @@ def hierarchy_reconciliation(sheet_rows: DataFrame, layout: ReportLayout = DEFAU
     """Each level-3 bucket's Portfolio_weight against the sum of its level-4 holdings.
 
     A holding belongs to the nearest level-3 row above it in the same sheet.
-    Copies of a row count once. The window is ordered by row number within a
-    sheet; the aggregation that follows groups on a superset of the sheet key
-    and needs no second exchange.
+    Copies of a row are collapsed first (map-side), so the ordered window over
+    a sheet holds at most one sheet's rows; the aggregation that follows
+    groups on a superset of the sheet key and reuses the window's exchange.
     """
-    rows = usable_sheet_rows(sheet_rows, layout).select(
-        *ROW_KEY,
-        V.level_value(cell(layout.level_cell)).alias("lvl"),
-        V.measure_decimal(cell(CELL_COLUMNS.index("Portfolio_weight"))).alias("pw"),
+    rows = (
+        usable_sheet_rows(sheet_rows, layout)
+        .select(
+            *ROW_KEY,
+            V.level_value(cell(layout.level_cell)).alias("lvl"),
+            V.measure_decimal(cell(CELL_COLUMNS.index("Portfolio_weight"))).alias("pw"),
+        )
+        .filter(F.col("lvl").isin(3, 4))
+        .dropDuplicates(list(ROW_KEY))
     )
     before = sheet_window().orderBy("row_num").rowsBetween(Window.unboundedPreceding, -1)
     bucket = F.last(F.when(F.col("lvl") == 3, F.struct("row_num", "pw")), ignorenulls=True).over(before)
-    holdings = (
-        rows.withColumn("_bucket", bucket)
-        .filter((F.col("lvl") == 4) & F.col("_bucket").isNotNull())
-        .dropDuplicates(list(ROW_KEY))
-    )
+    holdings = rows.withColumn("_bucket", bucket).filter((F.col("lvl") == 4) & F.col("_bucket").isNotNull())
     agg = holdings.groupBy(*SHEET_KEY, F.col("_bucket.row_num").alias("row_num")).agg(
         F.count(F.lit(1)).alias("holdings"),
         F.first("_bucket.pw").cast(SUM_TYPE).alias("bucket_weight"),
@@ -247,23 +243,24 @@ def parent_row_links(sheet_rows: DataFrame, first_body_row: int = 8, trailing_ro
     """Link every body row to its parent in the report hierarchy.
 
     The parent is the nearest earlier row of the same sheet with a smaller
-    level, a sequential scan no window function expresses. Rows are
-    hash-partitioned by sheet once (the window that finds each sheet's last
-    row and the de-duplication reuse that exchange), sorted within each
-    partition, and scanned in one Arrow-batched pass per partition, so there
-    is no per-sheet task or call overhead and no sheet is ever collected.
+    level, a sequential scan no window function expresses. Copies of a row
+    are collapsed first (map-side), then rows are hash-partitioned by sheet
+    (the window that finds each sheet's last row needs that anyway), sorted
+    within each partition and scanned in one Arrow-batched pass per
+    partition: no per-sheet task or call overhead, and no partition holds
+    more than whole sheets.
     """
-    slim = sheet_rows.select(
+    distinct_rows = sheet_rows.select(
         *SHEET_KEY, "row_num", V.level_value(cell(level_cell)).alias("level")
-    ).withColumn("_last", F.max("row_num").over(sheet_window()))
+    ).dropDuplicates(list(ROW_KEY))
     body = (
-        slim.filter(
+        distinct_rows.withColumn("_last", F.max("row_num").over(sheet_window()))
+        .filter(
             (F.col("row_num") >= first_body_row)
             & (F.col("row_num") <= F.col("_last") - trailing_rows)
             & F.col("level").isNotNull()
         )
         .select(*SHEET_KEY, "row_num", "level")
-        .dropDuplicates(list(ROW_KEY))
         .sortWithinPartitions(*SHEET_KEY, "row_num")
     )
     return body.mapInArrow(_link_parents, PARENT_LINK_SCHEMA)

@@ -2,8 +2,8 @@
 
 Input rows carry ``source_path, sheet_index, sheet_name, row_num, cells``.
 A sheet is identified by ``(source_path, sheet_index)``. Every operator here
-is a projection, a filter, or one window over the sheet key; none collects
-rows to the driver.
+is a projection, a filter, or an aggregation over the sheet key joined back;
+none collects rows to the driver.
 """
 
 from __future__ import annotations
@@ -34,8 +34,14 @@ def drop_leading_rows(df: DataFrame, n: int = 6) -> DataFrame:
 
 
 def with_last_row(df: DataFrame, name: str = "last_row") -> DataFrame:
-    """Add the sheet's greatest physical row number to each row (one window)."""
-    return df.withColumn(name, F.max("row_num").over(sheet_window()))
+    """Add the sheet's greatest physical row number to each row.
+
+    The per-sheet maximum is an aggregation (copies collapse map-side) joined
+    back on the sheet key, so a hot sheet key can be split by adaptive
+    execution instead of landing in one window partition.
+    """
+    last = df.groupBy(*SHEET_KEY).agg(F.max("row_num").alias(name))
+    return df.join(last, list(SHEET_KEY))
 
 
 def drop_trailing_rows(df: DataFrame, n: int = 4) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Plan shape: curation is one exchange, no Python, and does not grow with the data."""
+"""Plan shape: curation joins per-sheet facts, runs no Python, and does not grow with the data."""
 
 import re
 
@@ -12,11 +12,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_curation_has_one_exchange_and_no_python(spark, data_root):
+def test_curation_joins_sheet_facts_without_python(spark, data_root):
     plan = _plan(curate_attribution(read_sheet_rows(spark, str(data_root / "sf0.001"))))
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) <= 2
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert "Window" in plan
+    assert "Window" not in plan
+    assert "Join" in plan
 
 
 def test_curation_plan_does_not_depend_on_sheet_count(spark, data_root):
