@@ -2,10 +2,9 @@
 
 import re
 
-from sheetlake.io import read_sheet_rows
+from sheetlake.io import read_sheet_rows, read_table
 from sheetlake.operators.curate import curate_attribution
 from sheetlake.operators import analytics as A
-from tests.sheets import frame, golden_rows
 
 
 def _plan(df) -> str:
@@ -21,21 +20,27 @@ def test_curation_joins_sheet_facts_without_python(spark, data_root):
 
 
 def test_curation_plan_does_not_depend_on_sheet_count(spark, data_root):
-    small = frame(spark, golden_rows())
-    big = read_sheet_rows(spark, str(data_root / "sf0.01"))
-    def shape(df):
-        text = curate_attribution(df)._jdf.queryExecution().optimizedPlan().toString()
+    def shape(folder):
+        df = curate_attribution(read_sheet_rows(spark, str(data_root / folder)))
+        text = df._jdf.queryExecution().optimizedPlan().toString()
         return [line.strip().split(" ")[0] for line in text.splitlines() if line.strip()]
-    assert len(shape(small)) == len(shape(big))
+
+    assert shape("sf0.001") == shape("sf0.01")
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, data_root):
-    df = read_sheet_rows(spark, str(data_root / "sf0.001")).filter("row_num > 6").select("source_path", "row_num")
+    df = read_table(spark, str(data_root / "sf0.001"), "sheet_rows").filter("row_num > 6").select("source_path", "row_num")
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(row_num), GreaterThan(row_num,6)]" in plan
     assert "ReadSchema: struct<source_path:string,row_num:int>" in plan
 
 
+def test_small_inputs_are_spread_by_sheet(spark, data_root):
+    plan = _plan(read_sheet_rows(spark, str(data_root / "sf0.001")))
+    assert "Exchange hashpartitioning(source_path" in plan
+    assert "cells" in plan
+
+
 def test_top_k_limit_runs_before_the_exchange(spark, data_root):
     from sheetlake.plans.attribution import curated
     plan = _plan(A.top_active_holdings(curated(spark, str(data_root / "sf0.001"))))
