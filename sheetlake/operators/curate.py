@@ -58,25 +58,31 @@ def _level_kept(layout: ReportLayout, levels: tuple[int, ...] | None = None):
 
 
 def sheet_facts(sheet_rows: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """One row per sheet: its name, last physical row, and the D4/E4 texts.
+    """One row per sheet: its last physical row, and the D4/E4 texts.
 
     Blank rows are absent from ``sheet_rows`` but the last row is a physical
     row number, so a footer that starts with a blank row is still counted.
+    The last row is a hash aggregate over all rows (integers only); the D4
+    and E4 texts come from the metadata row alone, so the string maximum,
+    which Spark aggregates by sorting, only sorts one row per sheet.
     """
-    meta_row = F.col("row_num") == layout.metadata_row
-    return sheet_rows.groupBy(*SHEET_KEY).agg(
-        F.max("sheet_name").alias("_sheet_name"),
-        F.max("row_num").alias("_last_row"),
-        F.max(F.when(meta_row, cell(layout.code_cell))).alias("_code_text"),
-        F.max(F.when(meta_row, cell(layout.date_cell))).alias("_date_text"),
+    last = sheet_rows.groupBy(*SHEET_KEY).agg(F.max("row_num").alias("_last_row"))
+    meta = (
+        sheet_rows.filter(F.col("row_num") == layout.metadata_row)
+        .groupBy(*SHEET_KEY)
+        .agg(
+            F.max(cell(layout.code_cell)).alias("_code_text"),
+            F.max(cell(layout.date_cell)).alias("_date_text"),
+        )
     )
+    return last.join(meta, list(SHEET_KEY), "left")
 
 
 def usable_sheets(sheet_rows: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Sheets curation accepts: report name, code and date valid; with their facts."""
     known = sheet_rows.filter(S.is_report_sheet("sheet_name", layout.dimensions))
     return (
-        sheet_facts(known.select(*SHEET_KEY, "sheet_name", "row_num", "cells"), layout)
+        sheet_facts(known.select(*SHEET_KEY, "row_num", "cells"), layout)
         .select(
             *SHEET_KEY,
             "_last_row",
