@@ -62,20 +62,22 @@ def sheet_facts(sheet_rows: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) ->
 
     Blank rows are absent from ``sheet_rows`` but the last row is a physical
     row number, so a footer that starts with a blank row is still counted.
-    The last row is a hash aggregate over all rows (integers only); the D4
-    and E4 texts come from the metadata row alone, so the string maximum,
-    which Spark aggregates by sorting, only sorts one row per sheet.
+    One hash-based aggregation reads the table once: the metadata row's
+    (D, E) pair is gathered as a set, so copies of the row collapse inside
+    it (the set holds one pair per distinct metadata row, normally one).
     """
-    last = sheet_rows.groupBy(*SHEET_KEY).agg(F.max("row_num").alias("_last_row"))
-    meta = (
-        sheet_rows.filter(F.col("row_num") == layout.metadata_row)
-        .groupBy(*SHEET_KEY)
-        .agg(
-            F.max(cell(layout.code_cell)).alias("_code_text"),
-            F.max(cell(layout.date_cell)).alias("_date_text"),
-        )
+    meta_row = F.col("row_num") == layout.metadata_row
+    pair = F.struct(cell(layout.code_cell).alias("code"), cell(layout.date_cell).alias("date"))
+    agg = sheet_rows.groupBy(*SHEET_KEY).agg(
+        F.max("row_num").alias("_last_row"),
+        F.collect_set(F.when(meta_row, pair)).alias("_meta"),
+    )
+    return agg.select(
+        *SHEET_KEY,
+        "_last_row",
+        F.array_max(F.transform("_meta", lambda m: m["code"])).alias("_code_text"),
+        F.array_max(F.transform("_meta", lambda m: m["date"])).alias("_date_text"),
     )
-    return last.join(meta, list(SHEET_KEY), "left")
 
 
 def usable_sheets(sheet_rows: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -277,14 +279,20 @@ def reject_unusable_sheets(sheet_rows: DataFrame, layout: ReportLayout = DEFAULT
     """One row per sheet that curation skips, with the first failing reason.
 
     Reasons, in order: unknown_sheet, no_header, no_code, bad_date. One
-    aggregation over the sheet key (partial aggregation before the exchange).
+    hash-based aggregation per sheet (the name is constant within a sheet,
+    so it is a grouping key); the metadata row's texts are gathered as a set.
     """
     meta_row = F.col("row_num") == layout.metadata_row
-    sheets = sheet_rows.groupBy(*SHEET_KEY).agg(
-        F.max("sheet_name").alias("sheet_name"),
-        F.max(F.when(meta_row, cell(layout.code_cell))).alias("code_text"),
-        F.max(F.when(meta_row, cell(layout.date_cell))).alias("date_text"),
+    pair = F.struct(cell(layout.code_cell).alias("code"), cell(layout.date_cell).alias("date"))
+    sheets = sheet_rows.groupBy(*SHEET_KEY, "sheet_name").agg(
         F.max(F.coalesce(cell(3) == HEADER_MARKER, F.lit(False))).alias("has_header"),
+        F.collect_set(F.when(meta_row, pair)).alias("_meta"),
+    ).select(
+        *SHEET_KEY,
+        "sheet_name",
+        "has_header",
+        F.array_max(F.transform("_meta", lambda m: m["code"])).alias("code_text"),
+        F.array_max(F.transform("_meta", lambda m: m["date"])).alias("date_text"),
     )
     known = S.is_report_sheet("sheet_name", layout.dimensions)
     code = V.portfolio_code("code_text")

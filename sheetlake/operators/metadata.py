@@ -11,21 +11,21 @@ from sheetlake.layout import EXCLUDED_KEY_LABELS
 from sheetlake.operators.rows import SHEET_KEY, cell
 
 
-def metadata_cell(row: int, position: int):
-    """The text of one fixed cell, NULL on other rows (for max/over aggregates)."""
-    return F.when(F.col("row_num") == row, cell(position))
-
-
 def sheet_metadata(df: DataFrame, metadata_row: int = 4, code_cell: int = 3, date_cell: int = 4) -> DataFrame:
     """One row per sheet with the code (D4) and reporting date (E4).
 
-    A single aggregation over the sheet key; partial aggregation runs before
-    the exchange, so the shuffle carries about one row per sheet and task.
+    One hash-based aggregation per sheet (the name is constant within a
+    sheet, so it is a grouping key); the metadata row's D4/E4 pair is
+    gathered as a set, in which copies of the row collapse.
     """
-    meta = df.groupBy(*SHEET_KEY).agg(
-        F.max("sheet_name").alias("sheet_name"),
-        F.max(metadata_cell(metadata_row, code_cell)).alias("code_text"),
-        F.max(metadata_cell(metadata_row, date_cell)).alias("date_text"),
+    pair = F.struct(cell(code_cell).alias("code"), cell(date_cell).alias("date"))
+    meta = df.groupBy(*SHEET_KEY, "sheet_name").agg(
+        F.collect_set(F.when(F.col("row_num") == metadata_row, pair)).alias("_meta")
+    ).select(
+        *SHEET_KEY,
+        "sheet_name",
+        F.array_max(F.transform("_meta", lambda m: m["code"])).alias("code_text"),
+        F.array_max(F.transform("_meta", lambda m: m["date"])).alias("date_text"),
     )
     return meta.select(
         *SHEET_KEY,
@@ -85,7 +85,8 @@ def derive_date_parts(df: DataFrame, metadata_row: int = 4, date_cell: int = 4)
     """One row per sheet: E4's text, the reporting date and its Day/Month/Year parts."""
     dates = (
         df.groupBy(*SHEET_KEY)
-        .agg(F.max(metadata_cell(metadata_row, date_cell)).alias("date_text"))
+        .agg(F.collect_set(F.when(F.col("row_num") == metadata_row, cell(date_cell))).alias("_dates"))
+        .select(*SHEET_KEY, F.array_max("_dates").alias("date_text"))
         .withColumn("Reporting_Date", V.report_date("date_text"))
     )
     return dates.select(

@@ -31,8 +31,7 @@ def sheet_row_census(sheet_rows: DataFrame, first_body_row: int = 8, trailing_ro
     row limit, and merged map-side, so copies never pile up), and body rows
     are counted on that set once the sheet's last row is known.
     """
-    agg = sheet_rows.groupBy(*SHEET_KEY).agg(
-        F.max("sheet_name").alias("sheet_name"),
+    agg = sheet_rows.groupBy(*SHEET_KEY, "sheet_name").agg(
         F.collect_set("row_num").alias("_rows"),
         F.max("row_num").alias("last_row"),
         F.max((F.col("row_num") == 7) & F.coalesce(cell(3) == HEADER_MARKER, F.lit(False))).alias("has_header"),

@@ -12,11 +12,12 @@ def _plan(df) -> str:
 
 
 def test_curation_joins_sheet_facts_without_python(spark, data_root):
-    plan = _plan(curate_attribution(read_sheet_rows(spark, str(data_root / "sf0.001"))))
+    plan = _plan(curate_attribution(read_table(spark, str(data_root / "sf0.001"), "sheet_rows")))
     assert len(re.findall(r"Exchange hashpartitioning", plan)) <= 2
+    assert len(re.findall(r"FileScan", plan)) == 2
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert "Window" not in plan
-    assert "Join" in plan
+    assert "Window" not in plan and "SortAggregate" not in plan
+    assert "ObjectHashAggregate" in plan and "Join" in plan
 
 
 def test_curation_plan_does_not_depend_on_sheet_count(spark, data_root):
