@@ -199,24 +199,25 @@ def approx_active_return_quantiles(curated: DataFrame, accuracy: int = 10000) ->
 def top_active_holdings(curated: DataFrame, k: int = 10) -> DataFrame:
     """Top-k GICS holdings by active return contribution per portfolio, date and lens.
 
-    Copies of a row tie on every ordering column, so ``dense_rank`` gives them
-    one rank; the rank filter is pushed below the exchange as a per-task
-    group limit, and copies are collapsed only among the top k.
+    Copies of a row are collapsed first (map-side), so a hot group of copies
+    never reaches the ranking whole; the rank filter is then pushed below
+    the exchange as a per-task group limit, and at most k rows per group and
+    task cross it.
     """
     keys = ["Portfolio_Code", "Reporting_Date", "time_lens"]
     rows = curated.filter(
         (F.col("Level") == 4) & (F.col("dimension") == GICS) & F.col("Active_returncontribution").isNotNull()
-    )
+    ).select(*ROW_KEY, *keys, "CUSIP", "Filter_Level_3", "Active_returncontribution").dropDuplicates(ROW_KEY)
     order = Window.partitionBy(*keys).orderBy(
         F.col("Active_returncontribution").desc(),
         F.col("CUSIP").asc_nulls_last(),
         F.col("source_path").asc(),
         F.col("row_num").asc(),
     )
-    ranked = rows.withColumn("rank", F.dense_rank().over(order)).filter(F.col("rank") <= k)
+    ranked = rows.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return ranked.select(
         *keys, F.col("rank").cast("int").alias("rank"), "CUSIP", "Filter_Level_3", "Active_returncontribution"
-    ).dropDuplicates(keys + ["rank"])
+    )
 
 
 def active_weight_month_change(summary: DataFrame) -> DataFrame:
@@ -250,14 +251,17 @@ def latest_snapshot_per_portfolio(curated: DataFrame) -> DataFrame:
     """Keep rows of the newest delivery per portfolio, date and workbook file name.
 
     A delivery is the archive path before the first '!/'; later paths win.
-    Sleeves of one portfolio are different file names and are all kept.
+    Sleeves of one portfolio are different file names and are all kept. The
+    newest delivery per group is an aggregate (map-side combined) joined back,
+    so many copies of one workbook can be split across tasks.
     """
     delivery = F.substring_index("source_path", "!/", 1)
     workbook = F.substring_index("source_path", "/", -1)
-    w = Window.partitionBy("Portfolio_Code", "Reporting_Date", "_workbook")
+    keys = ["Portfolio_Code", "Reporting_Date", "_workbook"]
+    rows = curated.select(*ROW_KEY, "Portfolio_Code", "Reporting_Date", delivery.alias("_delivery"), workbook.alias("_workbook"))
+    latest = rows.groupBy(*keys).agg(F.max("_delivery").alias("_latest"))
     return (
-        curated.select(*ROW_KEY, "Portfolio_Code", "Reporting_Date", delivery.alias("_delivery"), workbook.alias("_workbook"))
-        .withColumn("_latest", F.max("_delivery").over(w))
+        rows.join(latest, keys)
         .filter(F.col("_delivery") == F.col("_latest"))
         .select(*ROW_KEY, "Portfolio_Code", "Reporting_Date")
     )
