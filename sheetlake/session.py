@@ -26,6 +26,7 @@ def local_session(
     shuffle_partitions: int = 8,
     checkpoint_dir: str | None = None,
     app_name: str = "sheetlake",
+    warehouse_dir: str | None = None,
 ) -> SparkSession:
     """A local session for development and tests.
 
@@ -39,6 +40,8 @@ def local_session(
     builder = builder.config("spark.driver.memory", os.environ.get("SHEETLAKE_DRIVER_MEMORY", "8g"))
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    if warehouse_dir:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
