@@ -156,6 +156,26 @@ def active_identity_check(sheet_rows: DataFrame, tolerance: float = 0.0001, layo
     return kept.select(*ROW_KEY, which.alias("which")).filter(F.col("which").isNotNull()).dropDuplicates(list(ROW_KEY))
 
 
+def effect_identity_check(sheet_rows: DataFrame, tolerance: float = 0.0001, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Kept rows whose allocation and selection effects do not add up to the active contribution.
+
+    Values are read before any zeroing; a row is reported when all three are
+    readable and |Sector_Allocation + Security_Selection - Active_returncontribution|
+    exceeds ``tolerance``. Copies of a row give one row.
+    """
+    kept = kept_body_rows(sheet_rows, layout)
+    sa, ss, ac = (
+        V.measure_decimal(cell(CELL_COLUMNS.index(c)))
+        for c in ("Sector_Allocation", "Security_Selection", "Active_returncontribution")
+    )
+    gap = sa + ss - ac
+    return (
+        kept.select(*ROW_KEY, "Portfolio_Code", "Reporting_Date", gap.cast(SUM_TYPE).alias("gap"))
+        .filter(F.abs(F.col("gap")) > F.lit(tolerance))
+        .dropDuplicates(list(ROW_KEY))
+    )
+
+
 def hierarchy_reconciliation(sheet_rows: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Each level-3 bucket's Portfolio_weight against the sum of its level-4 holdings.
 

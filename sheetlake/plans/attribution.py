@@ -185,6 +185,11 @@ def active_identity_check(spark: SparkSession, tables: str) -> DataFrame:
     return Q.active_identity_check(read_sheet_rows(spark, tables))
 
 
+def effect_identity_check(spark: SparkSession, tables: str) -> DataFrame:
+    """Kept rows whose allocation and selection effects miss the active contribution."""
+    return Q.effect_identity_check(read_sheet_rows(spark, tables))
+
+
 def hierarchy_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     return Q.hierarchy_reconciliation(read_sheet_rows(spark, tables)).select(
         *ROW_KEY, "holdings", "bucket_weight", "holdings_weight", "diff"
