@@ -54,6 +54,7 @@ def report_sheet_pattern(
 
 
 def is_report_sheet(name: Column | str, dimensions: tuple[str, ...] = DIMENSIONS) -> Column:
+    """True when the trimmed name is a report sheet name."""
     return F.coalesce(
         F.trim(_col(name)).rlike(report_sheet_pattern(dimensions)), F.lit(False)
     )

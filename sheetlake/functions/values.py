@@ -109,14 +109,17 @@ def report_date(c: Column | str) -> Column:
 
 
 def date_day(d: Column | str) -> Column:
+    """Two-digit day of a date."""
     return F.date_format(_col(d), "dd")
 
 
 def date_month(d: Column | str) -> Column:
+    """Upper-case three-letter month of a date."""
     return F.upper(F.date_format(_col(d), "MMM"))
 
 
 def date_year(d: Column | str) -> Column:
+    """Four-digit year of a date."""
     return F.date_format(_col(d), "yyyy")
 
 

@@ -27,6 +27,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """The Parquet path of a named table in a tables folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

@@ -20,6 +20,7 @@ SHEET_KEY = ("source_path", "sheet_index")
 
 
 def sheet_window() -> Window:
+    """A window over one sheet."""
     return Window.partitionBy(*SHEET_KEY)
 
 

@@ -62,8 +62,10 @@ def parse_trip_lines(lines: DataFrame, delimiter: str = ",") -> DataFrame:
 
 
 def good_trips(parsed: DataFrame) -> DataFrame:
+    """Typed rows of well-formed lines."""
     return parsed.filter(~F.col("malformed")).select("path", "line_no", *[n for n, _ in TRIP_FIELDS])
 
 
 def rejected_trips(parsed: DataFrame) -> DataFrame:
+    """Malformed lines with their path and line number."""
     return parsed.filter(F.col("malformed")).select("path", "line_no", "line")

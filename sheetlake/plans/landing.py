@@ -21,36 +21,44 @@ DEFAULT_AS_OF = dt.datetime(2024, 1, 1)
 
 
 def delivery_name(spark: SparkSession, tables: str) -> DataFrame:
+    """Expected delivery file name per requested period."""
     return L.delivery_name(read_table(spark, tables, "period_requests"))
 
 
 def delivery_period_lookup(spark: SparkSession, tables: str) -> DataFrame:
+    """Each request's expected file found in its channel's Input zone, or missing."""
     return L.delivery_period_lookup(
         read_table(spark, tables, "period_requests"), read_table(spark, tables, "landed_files")
     )
 
 
 def pending_backfill(spark: SparkSession, tables: str, current_name: str = DEFAULT_CURRENT_DELIVERY) -> DataFrame:
+    """Landed ZIPs not yet archived as done, except the current delivery."""
     return L.pending_backfill(read_table(spark, tables, "landed_files"), current_name)
 
 
 def delivery_lateness(spark: SparkSession, tables: str) -> DataFrame:
+    """First landing per channel and report month, and days after month-end."""
     return L.delivery_lateness(read_table(spark, tables, "landed_files"))
 
 
 def duplicate_landings(spark: SparkSession, tables: str) -> DataFrame:
+    """Delivery names landed more than once in a channel, with the winner."""
     return L.duplicate_landings(read_table(spark, tables, "landed_files"))
 
 
 def ledger_compaction(spark: SparkSession, tables: str) -> DataFrame:
+    """One ledger entry per processed delivery path."""
     return L.ledger_compaction(read_table(spark, tables, "ledger"))
 
 
 def unprocessed_landings(spark: SparkSession, tables: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Landed ZIPs the ledger has not recorded, with their age."""
     return L.unprocessed_landings(read_table(spark, tables, "landed_files"), read_table(spark, tables, "ledger"), as_of)
 
 
 def path_parts(spark: SparkSession, tables: str) -> DataFrame:
+    """Folder, base name, stem and extension of each landed path."""
     return L.path_parts(read_table(spark, tables, "landed_files"))
 
 

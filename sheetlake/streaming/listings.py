@@ -55,6 +55,7 @@ def _start(result: DataFrame, out_uri: str, checkpoint: str) -> StreamingQuery:
 def start_landing_watch(
     spark: SparkSession, source: str, out_uri: str, checkpoint: str, max_files_per_trigger: int | None = 1
 ) -> StreamingQuery:
+    """Start the landing watch over listing files under ``source``."""
     reader = spark.readStream.schema(LANDED_FILES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -64,6 +65,7 @@ def start_landing_watch(
 def start_ledger_dedup(
     spark: SparkSession, source: str, out_uri: str, checkpoint: str, max_files_per_trigger: int | None = 1
 ) -> StreamingQuery:
+    """Start ledger de-duplication over ledger files under ``source``."""
     reader = spark.readStream.schema(LEDGER_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

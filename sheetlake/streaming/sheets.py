@@ -87,6 +87,7 @@ def complete_sheets(stream: DataFrame) -> DataFrame:
 
 
 def curate_released(batch: DataFrame, batch_id: int, out_uri: str) -> None:
+    """Curate one batch of released sheets into the batch's output folder."""
     curated = curate_attribution(batch).select(*CURATED_COLUMNS)
     (
         curated.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -120,6 +121,7 @@ def start_sheet_stream(
 
 
 def read_curated_stream_output(spark: SparkSession, out_uri: str) -> DataFrame:
+    """The curated rows the sheet stream has written."""
     empty = spark.createDataFrame([], SHEET_ROWS_SCHEMA)
     schema = curate_attribution(empty).select(*CURATED_COLUMNS).schema
     return spark.read.schema(StructType(schema.fields + [StructField("batch_id", LongType())])).parquet(out_uri)
