@@ -102,7 +102,9 @@ def portfolio_holding_overlap(curated: DataFrame) -> DataFrame:
     Intersections are counted by joining holdings on (date, CUSIP) and
     aggregating per pair; the output is exactly the set of sharing pairs.
     """
-    h = holding_sets(curated)
+    # Both sides of the self-join read the holding sets; materialising them in
+    # the shared checkpoint folder computes the curation they come from once.
+    h = holding_sets(curated).checkpoint(eager=True)
     a = h.select("Reporting_Date", "CUSIP", F.col("Portfolio_Code").alias("portfolio_a"), F.col("n").alias("na"))
     b = h.select("Reporting_Date", "CUSIP", F.col("Portfolio_Code").alias("portfolio_b"), F.col("n").alias("nb"))
     pairs = a.join(b, ["Reporting_Date", "CUSIP"]).filter(F.col("portfolio_a") < F.col("portfolio_b"))
@@ -133,7 +135,9 @@ def approx_holding_overlap(
     is reported.
     """
     bands = num_hashes // rows_per_band
-    h = holding_sets(curated).select("Reporting_Date", "Portfolio_Code", "CUSIP", "n")
+    # Signatures and both verification joins read the holding sets; they are
+    # materialised once in the shared checkpoint folder.
+    h = holding_sets(curated).select("Reporting_Date", "Portfolio_Code", "CUSIP", "n").checkpoint(eager=True)
     sig = h.groupBy("Reporting_Date", "Portfolio_Code").agg(
         *[F.min(F.xxhash64(F.lit(i), "CUSIP")).alias(f"m{i}") for i in range(num_hashes)]
     )
@@ -346,7 +350,13 @@ def measure_anomaly_scores(
     over the measures, NULL when there is not enough history.
     """
     keys = ["Portfolio_Code", "time_lens"]
-    hold = curated.filter(F.col("Level") == 4)
+    # Moments and the per-row scoring both read the holding rows; they are
+    # materialised once in the shared checkpoint folder.
+    hold = (
+        curated.filter(F.col("Level") == 4)
+        .select(*ROW_KEY, *keys, "Reporting_Date", "CUSIP", *measures)
+        .checkpoint(eager=True)
+    )
     moments = hold.groupBy(*keys, "Reporting_Date").agg(
         *[F.count(F.col(m)).alias(f"n_{m}") for m in measures],
         *[F.sum(F.col(m).cast("double")).alias(f"s_{m}") for m in measures],
