@@ -8,6 +8,9 @@ SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+# For words without punctuation: every other ASCII sign counts as a space.
+PLAIN = LOWER.copy()
+PLAIN[[b for b in range(128) if not chr(b).isalnum()]] = 32
 
 _BYTE_CODES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -31,16 +34,16 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[bytes], letters: np.ndarray = LOWER) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the ASCII-whitespace-separated words of ``texts``, A-Z lower-cased.
 
-    Returns the hashes of all words in order and, per text, how many words it
+    ``letters`` says what each byte is read as. Returns the hashes of all words in order and, per text, how many words it
     has. Word values are polynomials in the word's bytes modulo 2**64, read
     off one running sum over the batch, then mixed.
     """
     if not texts:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    data = LOWER[np.frombuffer(b" ".join(texts) + b" ", np.uint8)]
+    data = letters[np.frombuffer(b" ".join(texts) + b" ", np.uint8)]
     space = SPACE[data]
     before = np.concatenate(([True], space[:-1]))
     starts = np.flatnonzero(~space & before)
