@@ -26,6 +26,11 @@ def split_item(text: str) -> tuple[str, str]:
     return (" ".join(parts[:-1]), parts[-1]) if len(parts) > 1 else (text, "")
 
 
+def _plain_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the texts' lower-case words without ASCII punctuation, and the count of each text."""
+    return word_hashes([t if t.isascii() else t.decode(errors="replace").lower().encode() for t in texts], PLAIN)
+
+
 def _shingles(words: np.ndarray, size: int = SHINGLE) -> np.ndarray:
     if not 0 < size <= len(words):
         return words[:0]
@@ -48,11 +53,11 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str, str]], threshold: float):
         self.threshold = threshold
         self.ids = [i for i, _, _ in items]
-        words, counts = word_hashes([f"{q} {a}".encode() for _, q, a in items], PLAIN)
+        words, counts = _plain_words([f"{q} {a}".encode() for _, q, a in items])
         self.longest = max(int(counts.max(initial=0)), 16)
         self.parts = []
         for _, *texts in items:
-            parts = [word_hashes([part.encode()], PLAIN)[0] for part in texts]
+            parts = [_plain_words([part.encode()])[0] for part in texts]
             widths = [min(SHINGLE, len(w)) for w in parts]  # a shorter part must stand in one piece
             self.parts.append([(n, _shingles(w, n)) for n, w in zip(widths, parts)])
         owner = np.repeat(np.arange(len(items)), counts)
@@ -142,7 +147,7 @@ class ItemIndex:
 
     def leaks(self, texts: list[bytes]) -> Iterator[tuple[int, int, float, float, float]]:
         """(text, item id, score, question overlap, answer overlap) of every confirmed item in every text."""
-        words, counts = word_hashes(texts, PLAIN)
+        words, counts = _plain_words(texts)
         cells_of = -(-counts // self.longest) + 1  # the last one stays empty, so no passage runs into the next text
         first_cell = np.cumsum(cells_of) - cells_of
         starts = np.cumsum(counts) - counts
