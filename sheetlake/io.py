@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,22 +62,29 @@ def read_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The folder for intermediate tables that all executors share.
 
-    Jobs that write intermediate tables or stream checkpoints put them here,
-    because a machine-local temporary folder is not visible to other
-    executors. The setting must be present; jobs never invent one.
+    A cluster names it in ``spark.checkpoint.dir``. Only a local session, whose
+    tasks all run on this machine, gets a fresh temporary folder if none is set;
+    elsewhere a missing setting is an error.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
-        )
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by all executors")
+        root = f"file://{tempfile.mkdtemp(prefix='sheetlake-')}"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared folder, with its lineage cut there."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

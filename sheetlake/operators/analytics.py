@@ -13,6 +13,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheetlake.io import checkpointed
 from sheetlake.layout import SUM_TYPE, UMBRELLA_CODE
 
 ROW_KEY = ["source_path", "sheet_index", "row_num"]
@@ -104,7 +105,7 @@ def portfolio_holding_overlap(curated: DataFrame) -> DataFrame:
     """
     # Both sides of the self-join read the holding sets; materialising them in
     # the shared checkpoint folder computes the curation they come from once.
-    h = holding_sets(curated).checkpoint(eager=True)
+    h = checkpointed(holding_sets(curated))
     a = h.select("Reporting_Date", "CUSIP", F.col("Portfolio_Code").alias("portfolio_a"), F.col("n").alias("na"))
     b = h.select("Reporting_Date", "CUSIP", F.col("Portfolio_Code").alias("portfolio_b"), F.col("n").alias("nb"))
     pairs = a.join(b, ["Reporting_Date", "CUSIP"]).filter(F.col("portfolio_a") < F.col("portfolio_b"))
@@ -137,7 +138,7 @@ def approx_holding_overlap(
     bands = num_hashes // rows_per_band
     # Signatures and both verification joins read the holding sets; they are
     # materialised once in the shared checkpoint folder.
-    h = holding_sets(curated).select("Reporting_Date", "Portfolio_Code", "CUSIP", "n").checkpoint(eager=True)
+    h = checkpointed(holding_sets(curated).select("Reporting_Date", "Portfolio_Code", "CUSIP", "n"))
     sig = h.groupBy("Reporting_Date", "Portfolio_Code").agg(
         *[F.min(F.xxhash64(F.lit(i), "CUSIP")).alias(f"m{i}") for i in range(num_hashes)]
     )
@@ -352,10 +353,8 @@ def measure_anomaly_scores(
     keys = ["Portfolio_Code", "time_lens"]
     # Moments and the per-row scoring both read the holding rows; they are
     # materialised once in the shared checkpoint folder.
-    hold = (
-        curated.filter(F.col("Level") == 4)
-        .select(*ROW_KEY, *keys, "Reporting_Date", "CUSIP", *measures)
-        .checkpoint(eager=True)
+    hold = checkpointed(
+        curated.filter(F.col("Level") == 4).select(*ROW_KEY, *keys, "Reporting_Date", "CUSIP", *measures)
     )
     moments = hold.groupBy(*keys, "Reporting_Date").agg(
         *[F.count(F.col(m)).alias(f"n_{m}") for m in measures],
