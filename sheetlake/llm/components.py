@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetlake.io import checkpointed
+
 
 def _to_smallest(links: DataFrame, keep_smaller: bool) -> DataFrame:
     """Point the neighbours of every node at the smallest node around it.
@@ -39,10 +41,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     no node's neighbours are gathered anywhere, and the number of rounds grows
     with the logarithm of the longest chain.
     """
-    now = links.select("a", "b").where("a <> b").distinct().checkpoint()
+    now = checkpointed(links.select("a", "b").where("a <> b").distinct())
     mark = None
     while True:
-        now = _to_smallest(_to_smallest(now, keep_smaller=False), keep_smaller=True).checkpoint()
+        now = checkpointed(_to_smallest(_to_smallest(now, keep_smaller=False), keep_smaller=True))
         seen = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if seen == mark:
             break

@@ -184,6 +184,17 @@ def quality_scores(docs: DataFrame, model: dict) -> DataFrame:
     )
 
 
+def drop_poor(docs: DataFrame, model: dict, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores ``threshold`` or more."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, texts in text_slices(batch.column("text")):
+                yield batch.slice(first, len(texts)).filter(pa.array(score_texts(model, texts) >= threshold))
+
+    return docs.mapInArrow(work, docs.schema)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of each row of ``documents``, learned from ``labels``."""
     docs = read(spark, folder, "documents")

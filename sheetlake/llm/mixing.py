@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sheetlake.io import checkpointed
 from sheetlake.llm.shared import read
 
 BLOCKS = 1024
@@ -85,10 +86,10 @@ def mix_sources(
         token_count(F.col("text")).alias("n_words"),
         F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")).alias("order"),
     ).withColumn("block", F.pmod("order", F.lit(BLOCKS)))
-    blocks = rows.groupBy("source", "block").agg(F.sum("n_words").alias("words")).where("words > 0").checkpoint()
+    blocks = checkpointed(rows.groupBy("source", "block").agg(F.sum("n_words").alias("words")).where("words > 0"))
     totals = blocks.groupBy("source").agg(F.sum("words").alias("words"))
     total = totals.agg(F.sum("words")).first()[0] or 0
-    sources = totals.withColumn("share", F.col("words") / F.lit(float(max(total, 1)))).checkpoint()
+    sources = checkpointed(totals.withColumn("share", F.col("words") / F.lit(float(max(total, 1)))))
     exponent = find_exponent(sources, budget_share, entropy_share, most_epochs)
     power = F.pow("share", F.lit(exponent))
     scale, least = sources.agg(F.sum(power), F.min(power / F.col("share"))).first()

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sheetlake.io import checkpointed
 from sheetlake.llm.components import connected_components
 from sheetlake.llm.hashing import shingle_sets
 from sheetlake.llm.shared import read, stored, text_slices
@@ -171,7 +172,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     one_each = signed.join(nodes, "set_id").where("doc_id = node").select("node", F.posexplode("keys").alias("band", "key"))
     firsts = one_each.groupBy("band", "key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     likely = one_each.join(firsts, ["band", "key"]).select(F.col("node").alias("a"), F.col("first").alias("b"))
-    families = connected_components(likely).withColumnRenamed("component", "family").checkpoint()
+    families = checkpointed(connected_components(likely).withColumnRenamed("component", "family"))
 
     members = stored(
         docs.join(families, F.col("doc_id") == F.col("node")).select("node", "family", "text")
@@ -180,7 +181,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     turn = F.row_number().over(Window.partitionBy("family").orderBy(F.xxhash64("node"), "node"))
     leaders = families.withColumn("turn", turn).where(F.col("turn") <= LEADERS).select("node")
-    links = _links(members.join(leaders, "node", "left_semi"), members, percent).checkpoint()
+    links = checkpointed(_links(members.join(leaders, "node", "left_semi"), members, percent))
     large = families.groupBy("family").count().where(F.col("count") > LEADERS)
     if not large.isEmpty():
         joined = connected_components(links)

@@ -6,6 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetlake.io import checkpointed
 from sheetlake.llm.shared import read, stored
 
 # (host and path start, verdict); a rule also covers the host's subdomains.
@@ -52,7 +53,7 @@ def mine_rules(labelled: DataFrame, support: float = 0.005, confidence: float =
     add tokens to another one.
     """
     items = F.when(F.col("blocked"), F.concat("tokens", F.array(F.lit(BLOCKED)))).otherwise(F.col("tokens"))
-    labelled = labelled.checkpoint()
+    labelled = checkpointed(labelled)
     support = min(1.0, max(support, fewest / max(labelled.count(), 1)))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(labelled.select(items.alias("items")))
     rules = model.associationRules.where(F.col("consequent")[0] == BLOCKED).select(
