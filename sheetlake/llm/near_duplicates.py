@@ -16,7 +16,7 @@ from sheetlake.llm.shared import read, stored, text_slices
 
 BANDS, ROWS = 28, 6
 LEADERS = 64
-TARGETS_A_TASK = 2048
+TARGETS_A_TASK = 1024
 
 
 def _spread32(x: np.ndarray) -> np.ndarray:
@@ -129,13 +129,16 @@ def _links(asking: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     Large families are dealt out in shares of about ``TARGETS_A_TASK`` members,
     and the asking sets go to each share, so no task holds a whole family.
     """
-    shares = members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / TARGETS_A_TASK).cast("int").alias("shares"))
-    dealt = members.join(shares, "family").select(
-        "family", F.pmod(F.hash("node"), "shares").alias("share"), "node", "shingles"
+    large = members.groupBy("family").count().where(F.col("count") > TARGETS_A_TASK).select(
+        "family", F.ceil(F.col("count") / TARGETS_A_TASK).cast("int").alias("shares")
     )
-    sent = asking.join(shares, "family").select(
+    shares = F.coalesce("shares", F.lit(1))
+    dealt = members.join(large, "family", "left").select(
+        "family", F.pmod(F.hash("node"), shares).alias("share"), "node", "shingles"
+    )
+    sent = asking.join(large, "family", "left").select(
         F.col("family").alias("to_family"),
-        F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("to_share"),
+        F.explode(F.sequence(F.lit(0), shares - 1)).alias("to_share"),
         F.col("node").alias("asker"),
         F.col("shingles").alias("asked"),
     )
