@@ -16,7 +16,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +25,8 @@ from sheetlake.io import work_dir
 from sheetlake.llm.packing import pack, unpack
 from sheetlake.llm.shared import read
 
-SEGMENT_BYTES = 2 << 20
-WORDS_REMEMBERED = 400_000
+SEGMENT_BYTES = 4 << 20
+WORDS_REMEMBERED = 600_000
 END = 1
 SEGMENTS = (
     "file int, first_token long, doc_ids array<long>, doc_tokens array<long>, block_starts array<long>, blocks binary"
@@ -33,10 +34,12 @@ SEGMENTS = (
 
 
 class WordEncoder:
-    """Token ids of whole texts for a tokenizer that drops white space.
+    """Token ids of whole texts for a tokenizer that drops white space and the case of A-Z.
 
     Such a tokenizer never joins characters across a space, so a text's ids are
-    those of its words in turn, and each different word is encoded once.
+    those of its words in turn. Each different word is encoded once and then
+    remembered; when memory is full, only words of several batches are kept.
+    Texts that spell out a special token are encoded in one go.
     """
 
     def __init__(self, definition: str):
@@ -44,47 +47,68 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.starts = self.lengths = np.zeros(0, np.int64)
+        self.known: dict[str, int] = {}
+        self.starts, self.lengths, self.seen = (np.zeros(0, np.int64) for _ in range(3))
         self.ids = np.zeros(0, np.uint32)
 
-    def _learn(self, words: list[bytes]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        return np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum()), lengths
+
+    def _numbers(self, words: list[str]) -> np.ndarray:
+        """The numbers of different words; new ones are encoded first."""
+        if len(self.known) > WORDS_REMEMBERED:
+            self._forget()
+        new = [word for word in words if word not in self.known]
+        ids, lengths = self._encode(new)
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(lengths) - lengths))
         self.lengths = np.concatenate((self.lengths, lengths))
-        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum())))
+        self.ids = np.concatenate((self.ids, ids))
+        self.seen = np.concatenate((self.seen, np.zeros(len(new), np.int64)))
+        numbers = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        self.seen[numbers] += 1
+        return numbers
 
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _forget(self) -> None:
+        keep = self.seen > 1
+        if keep.sum() > WORDS_REMEMBERED // 2:
+            keep[:] = False
+        self.ids = self.ids[_ranges(self.starts[keep], self.lengths[keep])]
+        self.known = {word: k for k, word in enumerate(word for word, stays in zip(self.known, keep) if stays)}
+        self.lengths, self.seen = self.lengths[keep], self.seen[keep]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in turn, each text closed by ``END``, and the count of each text."""
-        if len(self.known) > WORDS_REMEMBERED:
-            self._forget()
-        words = [text.split() for text in texts]
-        new = set(chain.from_iterable(words)).difference(self.known)
-        if new:
-            self._learn(sorted(new))
-        counts = np.fromiter(map(len, words), np.int64, len(words))
-        index = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64, counts.sum())
+        if pc.any(pc.match_substring(texts, "<|")).as_py():
+            ids, lengths = self._encode(texts.to_pylist())
+            return np.insert(ids, np.cumsum(lengths), END), lengths + 1
+        words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        counts = words.value_lengths().to_numpy()
+        words = words.flatten().dictionary_encode()
+        index = self._numbers(words.dictionary.to_pylist())[words.indices.to_numpy()]
         lengths = self.lengths[index]
-        ends = np.cumsum(lengths)
-        at = np.arange(lengths.sum()) + np.repeat(self.starts[index] - (ends - lengths), lengths)
-        text_ends = np.concatenate(([0], ends))[np.cumsum(counts)]
-        return np.insert(self.ids[at], text_ends, END), np.diff(text_ends, prepend=0) + 1
+        ends = np.concatenate(([0], np.cumsum(lengths)))[np.cumsum(counts)]
+        return np.insert(self.ids[_ranges(self.starts[index], lengths)], ends, END), np.diff(ends, prepend=0) + 1
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges that begin at ``starts``, in turn."""
+    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
 
 
-def _write(definition: str):
-    def segment(file: int, first: int, ids: list, texts: list[bytes], encoder: WordEncoder) -> pa.RecordBatch:
-        tokens, counts = encoder.encode(texts)
+def _write(shared: Broadcast):
+    def segment(file: int, first: int, docs: list[pa.RecordBatch], encoder: WordEncoder) -> pa.RecordBatch:
+        table = pa.Table.from_batches(docs).combine_chunks()
+        tokens, counts = encoder.encode(table.column("text").chunk(0))
         blocks, starts = pack(tokens)
         return pa.RecordBatch.from_pydict(
             {
                 "file": pa.array([file], pa.int32()),
                 "first_token": pa.array([first], pa.int64()),
-                "doc_ids": pa.array([ids], pa.list_(pa.int64())),
+                "doc_ids": pa.array([table.column("doc_id").to_pylist()], pa.list_(pa.int64())),
                 "doc_tokens": pa.array([counts], pa.list_(pa.int64())),
                 "block_starts": pa.array([starts], pa.list_(pa.int64())),
                 "blocks": pa.array([blocks.tobytes()], pa.binary()),
@@ -92,20 +116,26 @@ def _write(definition: str):
         )
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition)
-        file, first, ids, texts, size = TaskContext.get().partitionId(), 0, [], [], 0
+        # A worker process keeps its copy of a broadcast value from task to task, and so what was learned.
+        memory = shared.value
+        encoder = memory.get("encoder") or memory.setdefault("encoder", WordEncoder(memory["definition"]))
+        file, first, waiting, size = TaskContext.get().partitionId(), 0, [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
-                ids.append(doc_id)
-                texts.append(text or b"")
-                size += len(texts[-1])
+            at = 0
+            lengths = pc.binary_length(batch.column("text")).to_numpy()
+            while at < batch.num_rows:
+                room = np.searchsorted(np.cumsum(lengths[at:]), SEGMENT_BYTES - size) + 1
+                part = batch.slice(at, room)
+                waiting.append(part)
+                size += int(lengths[at : at + room].sum())
+                at += room
                 if size >= SEGMENT_BYTES:
-                    out = segment(file, first, ids, texts, encoder)
+                    out = segment(file, first, waiting, encoder)
                     first += sum(out.column("doc_tokens")[0].as_py())
                     yield out
-                    ids, texts, size = [], [], 0
-        if ids:
-            yield segment(file, first, ids, texts, encoder)
+                    waiting, size = [], 0
+        if waiting:
+            yield segment(file, first, waiting, encoder)
 
     return work
 
@@ -124,9 +154,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str) -> None:
         .withColumn("tie", F.xxhash64("text"))
         .repartitionByRange("doc_id", "tie")
         .sortWithinPartitions("doc_id", "tie")
-        .select("doc_id", "text")
+        .select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     )
-    ordered.mapInArrow(_write(Path(tokenizer).read_text()), SEGMENTS).write.parquet(path)
+    encoder = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer).read_text()})
+    ordered.mapInArrow(_write(encoder), SEGMENTS).write.parquet(path)
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
