@@ -26,8 +26,9 @@ from sheetlake.llm.packing import pack, unpack
 from sheetlake.llm.shared import read
 
 SEGMENT_BYTES = 4 << 20
-WORDS_REMEMBERED = 600_000
+WORDS_REMEMBERED = 800_000
 END = 1
+CLOSE = "\n"  # stands for a text's end among words, which never hold white space
 SEGMENTS = (
     "file int, first_token long, doc_ids array<long>, doc_tokens array<long>, block_starts array<long>, blocks binary"
 )
@@ -43,16 +44,21 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, int] = {}
-        self.starts, self.lengths, self.seen = (np.zeros(0, np.int64) for _ in range(3))
-        self.ids = np.zeros(0, np.uint32)
-
-    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # Nothing in a word of a-z is to be normalised or split, so it can go straight to the merges.
+        self.merges = Tokenizer.from_str(definition)
+        self.merges.normalizer = normalizers.Sequence([])
+        self.merges.pre_tokenizer = pre_tokenizers.Sequence([])
+        self.known: dict[str, int] = {CLOSE: 0}
+        self.starts, self.lengths, self.seen = np.zeros(1, np.int32), np.ones(1, np.int32), np.full(1, 2)
+        self.ids = np.full(1, END, np.uint32)
+
+    def _encode(self, texts: list[str], merges_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        tokenizer = self.merges if merges_only else self.tokenizer
+        found = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum()), lengths
 
@@ -61,24 +67,29 @@ class WordEncoder:
         if len(self.known) > WORDS_REMEMBERED:
             self._forget()
         new = [word for word in words if word not in self.known]
-        ids, lengths = self._encode(new)
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(lengths) - lengths))
-        self.lengths = np.concatenate((self.lengths, lengths))
-        self.ids = np.concatenate((self.ids, ids))
-        self.seen = np.concatenate((self.seen, np.zeros(len(new), np.int64)))
+        plain = [word for word in new if word.isascii() and word.isalpha()]
+        self._remember(plain, *self._encode(plain, merges_only=True))
+        other = [word for word in new if word not in self.known]
+        self._remember(other, *self._encode(other))
         numbers = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         self.seen[numbers] += 1
         return numbers
 
+    def _remember(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(lengths) - lengths)).astype(np.int32)
+        self.lengths = np.concatenate((self.lengths, lengths)).astype(np.int32)
+        self.ids = np.concatenate((self.ids, ids))
+        self.seen = np.concatenate((self.seen, np.zeros(len(words), np.int64)))
+
     def _forget(self) -> None:
         keep = self.seen > 1
         if keep.sum() > WORDS_REMEMBERED // 2:
-            keep[:] = False
+            keep[1:] = False
         self.ids = self.ids[_ranges(self.starts[keep], self.lengths[keep])]
         self.known = {word: k for k, word in enumerate(word for word, stays in zip(self.known, keep) if stays)}
         self.lengths, self.seen = self.lengths[keep], self.seen[keep]
-        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.starts = (np.cumsum(self.lengths) - self.lengths).astype(np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in turn, each text closed by ``END``, and the count of each text."""
@@ -89,14 +100,16 @@ class WordEncoder:
         counts = words.value_lengths().to_numpy()
         words = words.flatten().dictionary_encode()
         index = self._numbers(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        index = np.insert(index, np.cumsum(counts), self.known[CLOSE])
         lengths = self.lengths[index]
-        ends = np.concatenate(([0], np.cumsum(lengths)))[np.cumsum(counts)]
-        return np.insert(self.ids[_ranges(self.starts[index], lengths)], ends, END), np.diff(ends, prepend=0) + 1
+        ends = np.cumsum(lengths)[np.cumsum(counts + 1) - 1]
+        return self.ids[_ranges(self.starts[index], lengths)], np.diff(ends, prepend=0)
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All numbers of the ranges that begin at ``starts``, in turn."""
-    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+    ends = np.cumsum(lengths, dtype=np.int32)
+    return np.arange(ends[-1] if len(ends) else 0, dtype=np.int32) + np.repeat(starts - (ends - lengths), lengths)
 
 
 def _write(shared: Broadcast):
