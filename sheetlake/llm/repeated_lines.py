@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -121,19 +122,18 @@ def _later_copies(lines: DataFrame, levels: list[DataFrame]) -> DataFrame:
     the 2**k lines at its end, which overlap. Of all runs with one name the first
     by document and position stays.
     """
-    found = None
-    for k, level in enumerate(levels):
-        runs = lines.where(F.col("length").between(1 << k, (2 << k) - 1))
-        head = level.select("id", "digest", "pos", F.col("rank").alias("head"))
-        tail = level.select("id", "digest", F.col("pos").alias("tail_pos"), F.col("rank").alias("tail"))
-        named = runs.join(head, ["id", "digest", "pos"]).withColumn("tail_pos", F.col("pos") + F.col("length") - (1 << k)).join(
-            tail, ["id", "digest", "tail_pos"]
-        )
-        place = F.struct("id", "digest", "pos")
-        firsts = named.groupBy("head", "tail", "length").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
-        later = named.join(firsts, ["head", "tail", "length"]).where(place > F.col("first")).select("id", "digest", "pos", "length")
-        found = later if found is None else found.union(later)
-    return found
+    ranks = reduce(DataFrame.union, (level.select(F.lit(k).alias("level"), "*") for k, level in enumerate(levels)))
+    level = F.floor(F.log2("length") + 1e-9).cast("int")
+    runs = lines.withColumn("level", level).withColumn("tail_pos", F.col("pos") + F.col("length") - F.pow(F.lit(2), "level").cast("long"))
+    tails = ranks.select("level", "id", "digest", F.col("pos").alias("tail_pos"), F.col("rank").alias("tail"))
+    named = (
+        runs.join(ranks.withColumnRenamed("rank", "head"), ["level", "id", "digest", "pos"])
+        .join(tails, ["level", "id", "digest", "tail_pos"]).select("id", "digest", "pos", "length", "head", "tail")
+    )
+    named = stored(named, "named-runs")
+    place = F.struct("id", "digest", "pos")
+    firsts = named.groupBy("head", "tail", "length").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    return named.join(firsts, ["head", "tail", "length"]).where(place > F.col("first")).select("id", "digest", "pos", "length")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
