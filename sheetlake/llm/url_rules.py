@@ -88,11 +88,12 @@ def labelled_urls(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataF
     A page belongs to the document with which it shares the start of a line of
     ``LINE_START`` characters. Lines that several documents have tell nothing.
     """
-    marked = docs.join(labels.select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad")), "doc_id")
+    marked = labels.select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).where(F.length("line") >= LINE_START)
     starts = (
-        marked.select("bad", F.explode(F.split("text", "\n")).alias("line")).where(F.length("line") >= LINE_START)
-        .groupBy(F.xxhash64(F.substring("line", 1, LINE_START)).alias("start")).agg(F.max("bad").alias("bad"), F.count(F.lit(1)).alias("n"))
-        .where("n = 1")
+        # Hashes travel to the labels, not texts.
+        lines.select("doc_id", F.xxhash64(F.substring("line", 1, LINE_START)).alias("start")).join(marked, "doc_id")
+        .groupBy("start").agg(F.max("bad").alias("bad"), F.count(F.lit(1)).alias("n")).where("n = 1")
     )
     runs = F.regexp_extract_all("html", F.lit(f">([^<>]{{{LINE_START}}})"), F.lit(1))
     return (
