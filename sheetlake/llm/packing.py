@@ -41,7 +41,9 @@ def pack(numbers: np.ndarray, share: float = 0.9) -> tuple[np.ndarray, np.ndarra
     out[starts + 5] = patches
     for width in np.unique(widths[widths > 0]):
         of = np.flatnonzero(widths == width)
-        bits = (over[of][:, :, None] >> np.arange(width, dtype=np.uint32)).astype(np.uint8) & 1
+        low, bits = over[of], np.empty((len(of), BLOCK, width), np.uint8)
+        for k in range(width):
+            bits[:, :, k] = (low >> np.uint32(k)) & np.uint32(1)
         packed = np.packbits(bits.reshape(len(of), -1), axis=1, bitorder="little")
         out[(starts[of] + HEAD)[:, None] + np.arange(16 * width)] = packed
     block, place = np.nonzero(patched)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sheetlake.io import table_path, work_dir
 
-TEXT_BYTES_AT_ONCE = 4 << 20
+TEXT_BYTES_AT_ONCE = 1 << 20
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:

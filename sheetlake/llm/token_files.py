@@ -25,8 +25,8 @@ from sheetlake.io import work_dir
 from sheetlake.llm.packing import pack, unpack
 from sheetlake.llm.shared import read
 
-SEGMENT_BYTES = 4 << 20
-WORDS_REMEMBERED = 800_000
+SEGMENT_BYTES = 3 << 20
+WORDS_REMEMBERED = 600_000
 END = 1
 CLOSE = "\n"  # stands for a text's end among words, which never hold white space
 SEGMENTS = (
