@@ -65,7 +65,7 @@ def key_eligible(
 ) -> Column:
     """True when the first (or, if that is empty, second) filter level is a real label."""
     x = F.coalesce(F.nullif(_col(f1), F.lit("")), _col(f2))
-    return F.coalesce(x.isNotNull() & (x != "") & ~x.isin(*excluded), F.lit(False))
+    return F.coalesce((x != "") & ~x.isin(*excluded), F.lit(False))
 
 
 def record_key(

@@ -42,23 +42,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def spread_small_input(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Hash-partition a table by ``keys`` when it arrives in fewer splits than cores.
-
-    A lake of many files is read in thousands of splits and is left alone. A
-    table stored as a few large row groups would otherwise run every step
-    before its first exchange in one task; spreading it by the key later
-    steps group on also lets those steps reuse the partitioning.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys)
-    return df
-
-
 def read_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded sheet rows, spread by sheet when the table arrives in few splits."""
-    return spread_small_input(read_table(spark, folder, "sheet_rows"), ("source_path", "sheet_index"))
+    """Decoded sheet rows, read as they lie."""
+    return read_table(spark, folder, "sheet_rows")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -272,51 +272,39 @@ def latest_snapshot_per_portfolio(curated: DataFrame) -> DataFrame:
     )
 
 
-def sector_profiles(curated: DataFrame, features: int = 32) -> DataFrame:
-    """Active sector allocation per portfolio and date, hashed into fixed slots.
+def sector_profiles(curated: DataFrame) -> DataFrame:
+    """Active sector allocation per portfolio and date, one column for each sector.
 
-    Level-3 GICS month-to-date buckets are hashed (trimmed label) into
-    ``features`` slots, so the vector width never depends on the data.
+    Takes level-3 GICS month-to-date buckets; ``buckets`` counts them. Sector
+    names are few and fixed, so the table stays narrow.
     """
-    rows = curated.filter(
-        (F.col("Level") == 3) & (F.col("dimension") == GICS) & (F.col("time_lens") == "MTD")
-    ).select(
+    rows = curated.filter((F.col("Level") == 3) & (F.col("dimension") == GICS) & (F.col("time_lens") == "MTD")).select(
         "Portfolio_Code",
         "Reporting_Date",
-        F.pmod(F.xxhash64(F.trim("Filter_Level_2")), F.lit(features)).alias("slot"),
+        F.concat(F.lit("sector "), F.coalesce(F.trim("Filter_Level_2"), F.lit(""))).alias("sector"),
         F.coalesce(F.col("Sector_Allocation").cast("double"), F.lit(0.0)).alias("v"),
     )
-    return rows.groupBy("Portfolio_Code", "Reporting_Date").agg(
-        *[F.sum(F.when(F.col("slot") == i, F.col("v")).otherwise(0.0)).alias(f"f{i}") for i in range(features)],
-        F.count(F.lit(1)).alias("buckets"),
-    )
+    keys = ["Portfolio_Code", "Reporting_Date"]
+    wide = rows.groupBy(*keys).pivot("sector").agg(F.sum("v")).na.fill(0.0)
+    return wide.join(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("buckets")), keys)
 
 
-def portfolio_style_clusters(curated: DataFrame, k: int = 4, features: int = 32, seed: int = 7) -> DataFrame:
+def portfolio_style_clusters(curated: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster portfolio-date sector allocation profiles with distributed k-means.
 
     Profiles are standardised and clustered by Spark ML's KMeans (k-means||
     initialisation, iterations run as Spark jobs), so no profile passes
-    through the driver; only the k cluster centres do. All dates are
+    through the driver; only the cluster centres do. All dates are
     clustered together, so a cluster names the same style on every date and
-    a portfolio's moves between clusters show style drift. ``k`` is lowered
-    to the number of profiles when there are fewer. Output: one row per
+    a portfolio's moves between clusters show style drift. Output: one row per
     portfolio and date with its cluster and distance to the cluster centre.
     """
-    prof = sector_profiles(curated, features)
-    n = prof.count()
-    if n < 2:
-        return prof.select(
-            "Reporting_Date",
-            "Portfolio_Code",
-            F.lit(0).alias("cluster"),
-            F.lit(0.0).alias("distance"),
-            "buckets",
-        )
-    cols = [f"f{i}" for i in range(features)]
-    vec = VectorAssembler(inputCols=cols, outputCol="raw").transform(prof)
+    prof = checkpointed(sector_profiles(curated))
+    cols = [c for c in prof.columns if c.startswith("sector ")]
+    named = prof.toDF(*[f"s{cols.index(c)}" if c in cols else c for c in prof.columns])
+    vec = VectorAssembler(inputCols=[f"s{i}" for i in range(len(cols))], outputCol="raw").transform(named)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
-    model = KMeans(k=min(k, n), seed=seed, featuresCol="features", predictionCol="cluster", maxIter=30).fit(scaled)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=30).fit(scaled)
     out = model.transform(scaled)
     centers = model.clusterCenters()
     from pyspark.ml.functions import vector_to_array
@@ -345,38 +333,42 @@ def measure_anomaly_scores(
     """Score holding rows by how far their measures sit from the portfolio's history.
 
     History is every earlier report date of the same portfolio and lens.
-    Per-date moments (count, sum, sum of squares) are aggregated first, with
+    Per-date moments (count, mean, squares around that mean) are aggregated first, with
     map-side combining, then accumulated over dates in a small window; rows
     are joined to those moments. The score is the largest absolute z-score
-    over the measures, NULL when there is not enough history.
+    over the measures, NULL when there is not enough history or it never varies.
     """
     keys = ["Portfolio_Code", "time_lens"]
-    # Moments and the per-row scoring both read the holding rows; they are
-    # materialised once in the shared checkpoint folder.
-    hold = checkpointed(
-        curated.filter(F.col("Level") == 4).select(*ROW_KEY, *keys, "Reporting_Date", "CUSIP", *measures)
-    )
-    moments = hold.groupBy(*keys, "Reporting_Date").agg(
-        *[F.count(F.col(m)).alias(f"n_{m}") for m in measures],
-        *[F.sum(F.col(m).cast("double")).alias(f"s_{m}") for m in measures],
-        *[F.sum(F.col(m).cast("double") * F.col(m).cast("double")).alias(f"q_{m}") for m in measures],
-    )
+    hold = curated.filter(F.col("Level") == 4).select(*ROW_KEY, *keys, "Reporting_Date", "CUSIP", *measures)
+    by_date = []
+    for m in measures:
+        x = F.col(m).cast("double")
+        by_date += [
+            F.count(x).alias(f"n_{m}"),
+            F.sum(x).alias(f"s_{m}"),
+            (F.count(x) * F.var_pop(x)).alias(f"q_{m}"),
+            (F.count(x) * F.avg(x) * F.avg(x)).alias(f"a_{m}"),
+            F.min(x).alias(f"low_{m}"),
+            F.max(x).alias(f"high_{m}"),
+        ]
+    moments = hold.groupBy(*keys, "Reporting_Date").agg(*by_date)
     past = Window.partitionBy(*keys).orderBy("Reporting_Date").rowsBetween(Window.unboundedPreceding, -1)
     hist = moments.select(
         *keys,
         "Reporting_Date",
-        *[F.sum(f"{p}_{m}").over(past).alias(f"h{p}_{m}") for m in measures for p in ("n", "s", "q")],
+        *[F.sum(f"{p}_{m}").over(past).alias(f"h{p}_{m}") for m in measures for p in ("n", "s", "q", "a")],
+        *[(F.min(f"low_{m}").over(past) < F.max(f"high_{m}").over(past)).alias(f"varies_{m}") for m in measures],
     )
     joined = hold.select(*ROW_KEY, *keys, "Reporting_Date", "CUSIP", *measures).join(
         hist, [*keys, "Reporting_Date"], "left"
     )
     zs = []
     for m in measures:
-        n, s, q = F.col(f"hn_{m}"), F.col(f"hs_{m}"), F.col(f"hq_{m}")
-        mean = s / n
-        var = (q - n * mean * mean) / (n - 1)
+        n, mean = F.col(f"hn_{m}"), F.col(f"hs_{m}") / F.col(f"hn_{m}")
+        # Squares around each date's mean, and of those means around the whole history's.
+        var = (F.col(f"hq_{m}") + F.greatest(F.col(f"ha_{m}") - n * mean * mean, F.lit(0.0))) / (n - 1)
         sd = F.sqrt(F.greatest(var, F.lit(0.0)))
-        zs.append(F.when((n >= 2) & (sd > 0), F.abs(F.col(m).cast("double") - mean) / sd))
+        zs.append(F.when((n >= 2) & F.col(f"varies_{m}") & (sd > 0), F.abs(F.col(m).cast("double") - mean) / sd))
     return joined.select(
         *ROW_KEY,
         *keys,

@@ -145,7 +145,7 @@ def curate_attribution(
         lens,
         cell(1),
         cell(2),
-        S.key_eligible(cell(1), cell(2), layout.excluded_key_labels),
+        S.key_eligible(cell(1), cell(2), ()),
     )
     # Cleaned text and double value of each measure are computed once in
     # their own projection; the range rule then reads them as columns.
@@ -216,7 +216,7 @@ def curate_attribution_code_rules(sheet_rows: DataFrame, layout: ReportLayout =
         lens,
         cell(1),
         cell(2),
-        S.key_eligible(cell(1), cell(2), layout.excluded_key_labels),
+        S.key_eligible(cell(1), cell(2), ()),
     )
     rules = value_rewrite_rules()
     bp = {layout.columns.index(c) for c in BP_MEASURES}

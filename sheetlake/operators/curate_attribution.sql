@@ -26,7 +26,6 @@ SELECT source_path, sheet_index, sheet_name, row_num,
        m[9] AS Active_returncontribution, m[10] AS Sector_Allocation, m[11] AS Security_Selection,
        lens AS time_lens,
        CASE WHEN key_x IS NOT NULL AND key_x <> ''
-                 AND key_x NOT IN ('Layout', 'ESG Active Attributions MTD', 'Filter Level 1', 'Filter Level 2', 'Portfolio Full Name')
                  AND lens IS NOT NULL
             THEN concat_ws('_', code, upper(strftime(rdate, '%d-%b-%Y')), lens, coalesce(cells[2], ''), cells[3]) END AS Unique_id,
        code AS Portfolio_Code,

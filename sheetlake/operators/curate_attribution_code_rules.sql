@@ -18,6 +18,5 @@ SELECT source_path, sheet_index, row_num,
        CASE WHEN regexp_full_match(replace(trim(regexp_replace(CASE WHEN starts_with(cells[12], '-') THEN '0.00' ELSE cells[12] END, 'Active', 'Active_return', 'g'), ' '), ',', ''), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(replace(trim(regexp_replace(CASE WHEN starts_with(cells[12], '-') THEN '0.00' ELSE cells[12] END, 'Active', 'Active_return', 'g'), ' '), ',', '') AS DECIMAL(28,10)) END AS Active_return,
        lens AS time_lens,
        CASE WHEN key_x IS NOT NULL AND key_x <> ''
-                 AND key_x NOT IN ('Layout', 'ESG Active Attributions MTD', 'Filter Level 1', 'Filter Level 2', 'Portfolio Full Name')
             THEN concat_ws('_', code, upper(strftime(rdate, '%d-%b-%Y')), lens, coalesce(cells[2], ''), cells[3]) END AS Unique_id
 FROM r

@@ -158,7 +158,7 @@ def unprocessed_landings(landed: DataFrame, ledger: DataFrame, as_of: dt.datetim
     )
     done = ledger.select("path").distinct()
     pending = latest.join(done, "path", "left_anti")
-    age = F.datediff(F.to_date(F.lit(as_of)), F.to_date("modified"))
+    age = (F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros(F.col("modified").cast("timestamp"))) / 86_400_000_000
     return pending.select("path", "name", "modified", age.cast("int").alias("age_days"))
 
 

@@ -70,13 +70,15 @@ def workbook_completeness(sheet_rows: DataFrame, expected: tuple[str, ...] = REP
 
 def record_key_collisions(curated: DataFrame) -> DataFrame:
     """Record keys held by two or more curated rows, with how widely they are shared."""
+    # Copies of a row collapse first, then rows of a workbook; no row is multiplied for the distinct counts.
+    rows = curated.filter(F.col("Unique_id").isNotNull()).groupBy("Unique_id", *ROW_KEY).agg(F.count(F.lit(1)).alias("n"))
+    workbooks = rows.groupBy("Unique_id", "source_path").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("rows"))
     return (
-        curated.filter(F.col("Unique_id").isNotNull())
-        .groupBy("Unique_id")
+        workbooks.groupBy("Unique_id")
         .agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.count_distinct(*ROW_KEY).alias("distinct_rows"),
-            F.count_distinct("source_path").alias("workbook_count"),
+            F.sum("n").alias("row_count"),
+            F.sum("rows").alias("distinct_rows"),
+            F.count(F.lit(1)).alias("workbook_count"),
         )
         .filter(F.col("row_count") >= 2)
     )

@@ -4,5 +4,5 @@ WITH r AS (
     FROM landed_files WHERE zone IN ('Input', 'Input/corrections') AND ends_with(name, '.zip')
     GROUP BY path
 )
-SELECT path, name, modified, CAST(date_diff('day', CAST(modified AS DATE), DATE '2024-01-01') AS INTEGER) AS age_days
+SELECT path, name, modified, CAST(trunc(date_diff('microsecond', CAST(modified AS TIMESTAMP), TIMESTAMP '2024-01-01') / 86400000000.0) AS INTEGER) AS age_days
 FROM r WHERE path NOT IN (SELECT path FROM ledger)

@@ -53,7 +53,7 @@ def _start(result: DataFrame, out_uri: str, checkpoint: str) -> StreamingQuery:
 
 
 def start_landing_watch(
-    spark: SparkSession, source: str, out_uri: str, checkpoint: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, source: str, out_uri: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Start the landing watch over listing files under ``source``."""
     reader = spark.readStream.schema(LANDED_FILES_SCHEMA)
@@ -63,7 +63,7 @@ def start_landing_watch(
 
 
 def start_ledger_dedup(
-    spark: SparkSession, source: str, out_uri: str, checkpoint: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, source: str, out_uri: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Start ledger de-duplication over ledger files under ``source``."""
     reader = spark.readStream.schema(LEDGER_SCHEMA)

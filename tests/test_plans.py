@@ -36,12 +36,6 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_root):
     assert "ReadSchema: struct<source_path:string,row_num:int>" in plan
 
 
-def test_small_inputs_are_spread_by_sheet(spark, data_root):
-    plan = _plan(read_sheet_rows(spark, str(data_root / "sf0.001")))
-    assert "Exchange hashpartitioning(source_path" in plan
-    assert "cells" in plan
-
-
 def test_top_k_limit_runs_before_the_exchange(spark, data_root):
     from sheetlake.plans.attribution import curated
     plan = _plan(A.top_active_holdings(curated(spark, str(data_root / "sf0.001"))))
