@@ -20,13 +20,14 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from sheetlake.io import work_dir
 from sheetlake.llm.packing import pack, unpack
 from sheetlake.llm.shared import read
 
 SEGMENT_BYTES = 4 << 20
-WORDS_REMEMBERED = 800_000
+WORDS_REMEMBERED = 1_000_000
 END = 1
 CLOSE = "\n"  # stands for a text's end among words, which never hold white space
 SEGMENTS = (
@@ -44,20 +45,17 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
-
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        # Nothing in a word of a-z is to be normalised or split, so it can go straight to the merges.
-        self.merges = Tokenizer.from_str(definition)
-        self.merges.normalizer = normalizers.Sequence([])
+        # A lower-case ASCII word has nothing to normalise, and one of letters alone nothing to split either.
+        self.splits, self.merges = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+        self.splits.normalizer = self.merges.normalizer = normalizers.Sequence([])
         self.merges.pre_tokenizer = pre_tokenizers.Sequence([])
         self.known: dict[str, int] = {CLOSE: 0}
         self.starts, self.lengths, self.seen = np.zeros(1, np.int32), np.ones(1, np.int32), np.full(1, 2)
         self.ids = np.full(1, END, np.uint32)
 
-    def _encode(self, texts: list[str], merges_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        tokenizer = self.merges if merges_only else self.tokenizer
+    def _encode(self, texts: list[str], tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum()), lengths
@@ -67,10 +65,13 @@ class WordEncoder:
         if len(self.known) > WORDS_REMEMBERED:
             self._forget()
         new = [word for word in words if word not in self.known]
-        plain = [word for word in new if word.isascii() and word.isalpha()]
-        self._remember(plain, *self._encode(plain, merges_only=True))
-        other = [word for word in new if word not in self.known]
-        self._remember(other, *self._encode(other))
+        ascii_words = [word for word in new if word.isascii()]
+        for tokenizer, fits in (
+            (self.merges, [word for word in ascii_words if word.isalpha()]),
+            (self.splits, [word for word in ascii_words if not word.isalpha()]),
+            (self.tokenizer, [word for word in new if not word.isascii()]),
+        ):
+            self._remember(fits, *self._encode(fits, tokenizer))
         numbers = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         self.seen[numbers] += 1
         return numbers
@@ -94,7 +95,7 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in turn, each text closed by ``END``, and the count of each text."""
         if pc.any(pc.match_substring(texts, "<|")).as_py():
-            ids, lengths = self._encode(texts.to_pylist())
+            ids, lengths = self._encode(texts.to_pylist(), self.tokenizer)
             return np.insert(ids, np.cumsum(lengths), END), lengths + 1
         words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
         counts = words.value_lengths().to_numpy()
