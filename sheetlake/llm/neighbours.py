@@ -11,6 +11,8 @@ from sheetlake.llm.shared import read, stored
 
 TABLES, PROBES = 6, 20
 VECTORS_A_TASK = 4096
+# Lengths within a band differ by this factor at most.
+BAND = 1.1
 
 
 def turned(vectors: np.ndarray, table: int) -> np.ndarray:
@@ -39,34 +41,41 @@ def _axes(vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
     return np.argsort(-np.concatenate((at, -at), axis=1), axis=1, kind="stable")[:, :probes]
 
 
-def _deal(top: float, width: int, tables: int, probes: int, asking: bool):
-    """Rows for each bucket (table and signed axis) that a vector lies in or looks into.
+def _deal(bands: list[int], width: int, tables: int, probes: int, asking: bool):
+    """Rows for each bucket (band, table and signed axis) that a vector lies in or looks into.
 
-    Vectors get one more coordinate that lifts them all to the length ``top``
-    (queries: 0), by which the largest inner product is the smallest angle.
+    Vectors outside ``bands`` lie in the bucket -1, into which every query looks.
     """
+    place = {band: i for i, band in enumerate(bands)}
+
+    def rows(batch, at, buckets):
+        at = pa.array(at)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(buckets, pa.int64()), batch.column("number").take(at), batch.column("vector").take(at)],
+            ["bucket", "number", "vector"],
+        )
 
     def work(batches):
         for batch in batches:
-            raw = np.stack([np.asarray(v) for v in batch.column("vector").to_numpy(zero_copy_only=False)]) if batch.num_rows else None
-            if raw is None:
+            if not batch.num_rows:
                 continue
-            lifted = np.zeros((len(raw), width))
-            lifted[:, : raw.shape[1]] = raw
-            if not asking and width > raw.shape[1]:
-                lifted[:, raw.shape[1]] = np.sqrt(np.maximum(top**2 - (raw**2).sum(1), 0))
-            for table in range(tables):
-                axes = _axes(lifted, table, probes)
-                n = axes.shape[1]
-                at = pa.array(np.repeat(np.arange(len(raw)), n))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array((table * 2 * width + axes).reshape(-1), pa.int32()),
-                        batch.column("number").take(at),
-                        batch.column("vector").take(at),
-                    ],
-                    ["bucket", "number", "vector"],
-                )
+            raw = np.stack([np.asarray(v) for v in batch.column("vector").to_numpy(zero_copy_only=False)])
+            padded = np.zeros((len(raw), width))
+            padded[:, : raw.shape[1]] = raw
+            every = np.arange(len(raw))
+            if asking:
+                yield rows(batch, every, np.full(len(raw), -1))
+            else:
+                places = np.array([place.get(band, -1) for band in batch.column("band").to_pylist()])
+                yield rows(batch, every[places < 0], places[places < 0])
+            for table in range(tables if bands else 0):
+                axes = table * 2 * width + _axes(padded, table, probes)
+                if asking:
+                    for i in range(len(bands)):
+                        yield rows(batch, np.repeat(every, axes.shape[1]), (i * tables * 2 * width + axes).reshape(-1))
+                else:
+                    hashed = places >= 0
+                    yield rows(batch, every[hashed], places[hashed] * tables * 2 * width + axes[hashed, 0])
 
     return work
 
@@ -100,12 +109,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = T
     Vectors that are null, zero, or hold a null or a non-finite number take no
     part. Repeated rows count once.
 
-    In each of ``tables`` tables a vector lies in the bucket of its nearest
-    signed axis, and a query looks into the buckets of its ``probes`` nearest
-    ones; what it meets there is ranked exactly. Equal vectors are one entry, so
-    copies crowd no bucket, and full buckets are dealt out in shares. A query
-    that meets fewer than ``k`` looks into all buckets of one table, which is
-    every vector.
+    Vectors are parted into bands of similar length, within which the largest
+    inner product is nearly the smallest angle, and every band is searched. In
+    each of ``tables`` tables a vector lies in the bucket of its nearest signed
+    axis, and a query looks into the buckets of its ``probes`` nearest ones; what
+    it meets there is ranked exactly. A band of fewer vectors than a table has
+    buckets is searched whole. Equal vectors are one entry, so copies crowd no
+    bucket, and full buckets are dealt out in shares. A query that meets fewer
+    than ``k`` looks into all buckets of one table, which is every vector.
     """
     numbers = F.col("embedding").cast("array<double>")
     fine = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
@@ -116,21 +127,23 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = T
     members = stored(
         members.withColumn("number", F.min("vec_id").over(Window.partitionBy("vector"))), "vectors"
     )
-    distinct = members.where("turn = 1").select("number", "vector")
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
-    top, least, size = distinct.agg(F.max(length), F.min(length), F.max(F.size("vector"))).first()
-    if top is None:
+    band = F.round(F.log(length) / np.log(BAND)).cast("int").alias("band")
+    distinct = members.where("turn = 1").select("number", "vector", band)
+    size = distinct.agg(F.max(F.size("vector"))).first()[0]
+    if size is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    lift = top - least > 1e-6 * top
-    width = 1 << (size + lift - 1).bit_length()
+    width = 1 << (size - 1).bit_length()
+    full = distinct.where("band is not null").groupBy("band").count().where(F.col("count") >= 2 * width)
+    bands = sorted(row.band for row in full.collect())
 
     asked = entries.join(queries.select(F.col("vec_id").cast("long").alias("asked_id")).distinct(), F.col("vec_id") == F.col("asked_id"), "left_semi")
     asked = stored(asked.distinct().select(F.col("vec_id").alias("number"), "vector"), "queries")
-    bucketed = "bucket int, number long, vector array<double>"
+    bucketed = "bucket long, number long, vector array<double>"
 
     def found(asking: DataFrame, tables: int, probes: int) -> DataFrame:
-        lying = distinct.mapInArrow(_deal(top, width, tables, 1, False), bucketed)
-        looking = asking.mapInArrow(_deal(top, width, tables, probes, True), bucketed)
+        lying = distinct.mapInArrow(_deal(bands, width, tables, 1, False), bucketed)
+        looking = asking.mapInArrow(_deal(bands, width, tables, probes, True), bucketed)
         shares = lying.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / VECTORS_A_TASK).cast("int").alias("shares"))
         dealt = lying.join(shares, "bucket").select("bucket", F.pmod(F.hash("number"), "shares").alias("share"), "number", "vector")
         sent = looking.join(shares, "bucket").select(
