@@ -44,22 +44,38 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
     return F.filter(F.array_distinct(F.concat(labels, segments, keys)), lambda x: ~x.isin("host:", "path:"))
 
 
-def mine_rules(labelled: DataFrame, support: float = 0.005, confidence: float = 0.8, fewest: int = 20) -> DataFrame:
+def mine_rules(labelled: DataFrame, confidence: float = 0.8, fewest: int = 20) -> DataFrame:
     """Token combinations that mark blocked URLs.
 
     ``labelled`` has ``tokens`` (distinct) and ``blocked``. Returns ``tokens``,
     ``confidence`` and ``support`` of each rule "all of these tokens, so blocked"
-    that reaches both limits and covers ``fewest`` URLs, without rules that only
-    add tokens to another one.
+    that reaches ``confidence`` and covers ``fewest`` blocked URLs, however many
+    URLs there are, without rules that only add tokens to another one.
+
+    Tokens that are a rule alone are found by counting. Only tokens that can
+    still be part of a longer rule are combined: neither those nor rare ones.
     """
+    labelled = checkpointed(labelled.select(F.monotonically_increasing_id().alias("row"), "tokens", "blocked"))
+    total = max(labelled.count(), 1)
+    spread = labelled.select("row", "blocked", F.explode("tokens").alias("token"))
+    share = F.avg(F.col("blocked").cast("double"))
+    counts = spread.groupBy("token").agg(F.count_if("blocked").alias("n"), share.alias("confidence")).where(F.col("n") >= fewest)
+    counts = checkpointed(counts)
+    alone = counts.where(F.col("confidence") >= confidence).select(
+        F.array("token").alias("tokens"), "confidence", (F.col("n") / total).alias("support")
+    )
+    mixed = spread.join(counts.where(F.col("confidence") < confidence).select("token"), "token")
+    left = checkpointed(mixed.groupBy("row").agg(F.collect_list("token").alias("tokens"), F.first("blocked").alias("blocked")))
+    n_left = left.count()
+    if not n_left:
+        return stored(alone, "url-rules")
     items = F.when(F.col("blocked"), F.concat("tokens", F.array(F.lit(BLOCKED)))).otherwise(F.col("tokens"))
-    labelled = checkpointed(labelled)
-    support = min(1.0, max(support, fewest / max(labelled.count(), 1)))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(labelled.select(items.alias("items")))
+    # Half a URL less, so rounding never asks for one more.
+    model = FPGrowth(itemsCol="items", minSupport=(fewest - 0.5) / n_left, minConfidence=confidence).fit(left.select(items.alias("items")))
     rules = model.associationRules.where(F.col("consequent")[0] == BLOCKED).select(
-        F.array_sort("antecedent").alias("tokens"), "confidence", "support"
+        F.array_sort("antecedent").alias("tokens"), "confidence", (F.col("support") * n_left / total).alias("support")
     )
-    rules = stored(rules, "url-rules")
+    rules = stored(rules.union(alone), "url-rules")
     wider = matches(rules.select(F.col("tokens").alias("key"), "tokens"), rules).where(F.size("key") > F.size("rule_tokens"))
     return rules.join(wider.select(F.col("key").alias("tokens")).distinct(), "tokens", "left_anti")
 
@@ -86,14 +102,14 @@ def labelled_urls(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataF
     """URLs of pages that carry the text of a labelled document, with ``bad`` if it is poor or toxic.
 
     A page belongs to the document with which it shares the start of a line of
-    ``LINE_START`` characters. Lines that several documents have tell nothing.
+    ``LINE_START`` characters. Lines of documents with different labels tell nothing.
     """
     marked = labels.select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
     lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).where(F.length("line") >= LINE_START)
     starts = (
         # Hashes travel to the labels, not texts.
         lines.select("doc_id", F.xxhash64(F.substring("line", 1, LINE_START)).alias("start")).join(marked, "doc_id")
-        .groupBy("start").agg(F.max("bad").alias("bad"), F.count(F.lit(1)).alias("n")).where("n = 1")
+        .groupBy("start").agg(F.max("bad").alias("bad"), F.min("bad").alias("least")).where("bad <=> least").drop("least")
     )
     runs = F.regexp_extract_all("html", F.lit(f">([^<>]{{{LINE_START}}})"), F.lit(1))
     return (
