@@ -12,18 +12,20 @@ ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 # Parts that say little alone: who signs in, with what, and where.
 IDENTIFIER = r"""(?i:user(?:name)?|login|account|client_?id|access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}"""
-WEAK = r"""(?i:pwd|pass|pin|auth|cred(?:ential)?s?|key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=!@$%^&*-]{6,}"""
+WEAK = r"""(?i:password|passwd|secret|token|pwd|pass|pin|auth|cred(?:ential)?s?|api_?key|key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=!@$%^&*-]{6,}"""
+# Weak candidates that are a strong span already, or whose value is an access-key identifier.
+STRONG = r"""^(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{12,}$|[:=]\x20*["']?AKIA[A-Z0-9]{14,}$"""
 ENDPOINT = r"""(?i:https?|ftp|ssh|jdbc|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[^\s"'<>]{4,}|(?i:host|server|endpoint)["']?\x20*[:=]\x20*["']?[A-Za-z0-9.-]{4,}"""
 REACH = 200
 
 _SPANS = "array<struct<start:bigint,end:bigint,kind:string>>"
 
 
-def _found(text: Column, pattern: str, kind: str, group: int = 0, least: int = 0) -> Column:
+def _found(text: Column, pattern: str, kind: str, group: int = 0, least: int = 0, but: str | None = None) -> Column:
     """Leftmost non-overlapping matches as spans in code points, end exclusive.
 
-    Those whose ``group`` is shorter than ``least`` are dropped afterwards, so
-    they still use up their text. Positions are the summed lengths of the
+    Those whose ``group`` is shorter than ``least``, or in which ``but`` is found,
+    are dropped afterwards, so they still use up their text. Positions are the summed lengths of the
     matches and of the pieces between them.
     """
     pieces = F.arrays_zip(
@@ -34,9 +36,11 @@ def _found(text: Column, pattern: str, kind: str, group: int = 0, least: int = 0
     def step(seen: Column, piece: Column) -> Column:
         begin = seen["at"] + F.length(piece["gap"])
         end = begin + F.coalesce(F.length(piece["match"]), F.lit(0))
-        long_enough = F.length(F.regexp_extract(piece["match"], pattern, group)) >= least
+        wanted = F.length(F.regexp_extract(piece["match"], pattern, group)) >= least
+        if but:
+            wanted &= ~piece["match"].rlike(but)
         span = F.struct(begin.alias("start"), end.alias("end"), F.lit(kind).alias("kind"))
-        spans = F.when(long_enough, F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"])
+        spans = F.when(wanted, F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"])
         return F.struct(end.alias("at"), spans.alias("spans"))
 
     all_spans = F.aggregate(pieces, start, step, lambda seen: seen["spans"])
@@ -54,7 +58,7 @@ def _ordered(*spans: Column) -> Column:
 
 
 def _linked(parts: DataFrame) -> DataFrame:
-    """Weak candidates with an identifier and an endpoint at most ``REACH`` characters away.
+    """Weak candidates with an access-key identifier, or an identifier and an endpoint, at most ``REACH`` characters away.
 
     An interval join within scopes: a text is cut into scopes of ``REACH``
     characters. All starts in a candidate's own scope are in reach; of the scope
@@ -70,7 +74,7 @@ def _linked(parts: DataFrame) -> DataFrame:
     ).agg(
         *[
             of(F.when(F.col("kind") == kind, F.col("start"))).alias(f"{name}_{kind}")
-            for kind in ("identifier", "endpoint")
+            for kind in ("access", "identifier", "endpoint")
             for name, of in (("first", F.min), ("last", F.max))
         ]
     )
@@ -85,10 +89,10 @@ def _linked(parts: DataFrame) -> DataFrame:
         F.max(
             F.least(F.abs(F.col(f"first_{kind}") - F.col("start")), F.abs(F.col(f"last_{kind}") - F.col("start"))) <= REACH
         ).alias(kind)
-        for kind in ("identifier", "endpoint")
+        for kind in ("access", "identifier", "endpoint")
     ]
     return (
-        pairs.groupBy("id", "digest", "start", "end").agg(*reached).where("identifier and endpoint")
+        pairs.groupBy("id", "digest", "start", "end").agg(*reached).where("access or identifier and endpoint")
         .groupBy(F.col("id").alias("link_id"), F.col("digest").alias("link_digest"))
         .agg(F.collect_set(F.struct("start", "end", F.lit("linked").alias("kind"))).alias("linked"))
     )
@@ -101,8 +105,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     input row: ``doc_id`` and the span lists ``assign`` (a value of 12 or more
     characters given to a password, secret, token or key name), ``access``
     (access-key identifiers), ``hex`` (runs of 16 or more hexadecimal digits)
-    and ``linked``. The last holds weaker candidates, such as a short ``pwd=``
-    value, and only where an account identifier and an endpoint stand close by.
+    and ``linked``. The last holds weaker candidates, such as a short ``password=``
+    value, and only where an account identifier and an endpoint, or an access-key
+    identifier, stand close by.
     A null or empty text has no spans. Repeated rows each keep their result.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -115,13 +120,13 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         _found(F.col("text"), HEX, "hex").alias("hex"),
     )
     whole = F.col("text")
-    parts = texts.where(whole.rlike(WEAK) & whole.rlike(ENDPOINT) & (whole.rlike(IDENTIFIER) | whole.rlike(ACCESS))).select(
+    parts = texts.where(whole.rlike(WEAK) & (whole.rlike(ACCESS) | whole.rlike(ENDPOINT) & whole.rlike(IDENTIFIER))).select(
         "id",
         "digest",
         F.concat(
-            _found(whole, WEAK, "weak"),
+            _found(whole, WEAK, "weak", but=STRONG),
             _found(whole, IDENTIFIER, "identifier"),
-            _found(whole, ACCESS, "identifier"),
+            _found(whole, ACCESS, "access"),
             _found(whole, ENDPOINT, "endpoint"),
         ).alias("parts"),
     )
