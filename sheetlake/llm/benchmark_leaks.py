@@ -11,13 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetlake.llm.hashing import PLAIN, mix64, word_hashes
+from sheetlake.llm.hashing import PLAIN, word_hashes
 from sheetlake.llm.shared import read, text_slices
 
 ITEMS_AT_ONCE = 20_000
 ITEMS_A_BLOCK = 4
 K1, B = 1.2, 0.75
-SHINGLE, OVERLAP = 5, 0.8
+# The share of a question and of an answer that must be kept: two words of three find edited short answers too.
+KEPT = 2 / 3
 
 
 def split_item(text: str) -> tuple[str, str]:
@@ -31,13 +32,19 @@ def _plain_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes([t if t.isascii() else t.decode(errors="replace").lower().encode() for t in texts], PLAIN)
 
 
-def _shingles(words: np.ndarray, size: int = SHINGLE) -> np.ndarray:
-    if not 0 < size <= len(words):
-        return words[:0]
-    h = np.zeros(len(words) - size + 1, np.uint64)
-    for k in range(size):
-        h = mix64(h * np.uint64(31) + words[k : k + len(h)])
-    return np.unique(h)
+def _kept(part: np.ndarray, words: np.ndarray) -> float:
+    """The share of ``part`` that stands in one place of ``words``, in order.
+
+    One minus the fewest words to change, drop or insert to find it, over its length.
+    """
+    if not len(part):
+        return 1.0
+    steps = np.arange(len(words) + 1)
+    edits = np.zeros(len(words) + 1, np.int64)  # to turn the part so far into words that end here
+    for n, word in enumerate(part, 1):
+        longer = np.concatenate(([n], np.minimum(edits[:-1] + (words != word), edits[1:] + 1)))
+        edits = np.minimum.accumulate(longer - steps) + steps
+    return 1 - float(edits.min()) / len(part)
 
 
 class ItemIndex:
@@ -55,11 +62,7 @@ class ItemIndex:
         self.ids = [i for i, _, _ in items]
         words, counts = _plain_words([f"{q} {a}".encode() for _, q, a in items])
         self.longest = max(int(counts.max(initial=0)), 16)
-        self.parts = []
-        for _, *texts in items:
-            parts = [_plain_words([part.encode()])[0] for part in texts]
-            widths = [min(SHINGLE, len(w)) for w in parts]  # a shorter part must stand in one piece
-            self.parts.append([(n, _shingles(w, n)) for n, w in zip(widths, parts)])
+        self.parts = [[_plain_words([part.encode()])[0] for part in texts] for _, *texts in items]
         owner = np.repeat(np.arange(len(items)), counts)
         pairs, times = np.unique(np.stack([words, owner.astype(np.uint64)]), axis=1, return_counts=True)
         self.terms, term, held = np.unique(pairs[0], return_inverse=True, return_counts=True)
@@ -146,7 +149,7 @@ class ItemIndex:
         return found
 
     def leaks(self, texts: list[bytes]) -> Iterator[tuple[int, int, float, float, float]]:
-        """(text, item id, score, question overlap, answer overlap) of every confirmed item in every text."""
+        """(text, item id, score, share kept of the question, of the answer) of every confirmed item in every text."""
         words, counts = _plain_words(texts)
         cells_of = -(-counts // self.longest) + 1  # the last one stays empty, so no passage runs into the next text
         first_cell = np.cumsum(cells_of) - cells_of
@@ -162,10 +165,9 @@ class ItemIndex:
             end = min(begin + 2 * self.longest, starts[text] + counts[text])
             own = np.unique(terms[begin:end])
             scored = self.search(own[own >= 0], hits[hits[:, 0] == cell, 1])
-            passages = {n: _shingles(words[begin:end], n) for item, _ in scored for n, _ in self.parts[item]}
             for item, score in scored:
-                shares = [np.isin(part, passages[n]).mean() if n else 1.0 for n, part in self.parts[item]]
-                if min(shares) >= OVERLAP:
+                shares = [_kept(part, words[begin:end]) for part in self.parts[item]]
+                if min(shares) >= KEPT - 1e-9:
                     best[text, item] = max(best.get((text, item), (0.0,)), (score, *shares))
         for (text, item), found in sorted(best.items()):
             yield text, self.ids[item], *found
@@ -191,8 +193,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6) -> Dat
 
     Every text is cut into overlapping passages, each long enough for the longest
     item, and each passage is a query to an index of the items. An item that a
-    passage covers by ``threshold`` of its BM25 weight is confirmed if the passage
-    holds 80 % of the five-word shingles of both its question and its answer.
+    passage covers by ``threshold`` of its BM25 weight is confirmed if two thirds of
+    the words of its question, and of its answer, stand in one place of the passage
+    and in order. So an item with a few changed words is found, and a question
+    without its answer is not.
 
     ``docs`` has ``doc_id`` (long) and ``text``; ``items`` has ``item_id`` and either
     ``question`` and ``answer`` or one ``text``, whose last sentence is taken as the
