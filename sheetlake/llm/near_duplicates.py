@@ -97,7 +97,7 @@ def _sets(width: int):
 
 
 def _confirm(percent: int):
-    """Links of one share of a family: every asking set against every set of the share."""
+    """Links between two blocks of sets: every asking set against every set of the share."""
 
     def work(asking: pa.Table, share: pa.Table) -> pa.Table:
         a, b = [], []
@@ -123,26 +123,35 @@ def _confirm(percent: int):
     return work
 
 
-def _links(asking: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links between ``asking`` sets and all ``members`` of their families.
+def _links(asking: DataFrame, members: DataFrame, by: list[str], percent: int) -> DataFrame:
+    """Confirmed links between ``asking`` sets and all ``members`` with the same values in ``by``.
 
-    Large families are dealt out in shares of about ``TARGETS_A_TASK`` members,
-    and the asking sets go to each share, so no task holds a whole family.
+    Both sides are dealt out in blocks of about ``TARGETS_A_TASK`` sets and meet
+    block by block, so no task holds a whole group of either side.
     """
-    large = members.groupBy("family").count().where(F.col("count") > TARGETS_A_TASK).select(
-        "family", F.ceil(F.col("count") / TARGETS_A_TASK).cast("int").alias("shares")
-    )
-    shares = F.coalesce("shares", F.lit(1))
-    dealt = members.join(large, "family", "left").select(
-        "family", F.pmod(F.hash("node"), shares).alias("share"), "node", "shingles"
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*by).count().where(F.col("count") > TARGETS_A_TASK).select(
+            *by, F.ceil(F.col("count") / TARGETS_A_TASK).cast("int").alias(name)
+        )
+
+    shares, turns = F.coalesce("shares", F.lit(1)), F.coalesce("turns", F.lit(1))
+    many_members, many_asking = blocks(members, "shares"), blocks(asking, "turns")
+    dealt = members.join(many_members, by, "left").join(many_asking, by, "left").select(
+        *by,
+        F.pmod(F.hash("node"), shares).alias("share"),
+        F.explode(F.sequence(F.lit(0), turns - 1)).alias("turn"),
+        "node",
+        "shingles",
     )
-    sent = asking.join(large, "family", "left").select(
-        F.col("family").alias("to_family"),
+    sent = asking.join(many_members, by, "left").join(many_asking, by, "left").select(
+        *[F.col(c).alias(f"to_{c}") for c in by],
         F.explode(F.sequence(F.lit(0), shares - 1)).alias("to_share"),
+        F.pmod(F.hash("node"), turns).alias("to_turn"),
         F.col("node").alias("asker"),
         F.col("shingles").alias("asked"),
     )
-    return sent.groupBy("to_family", "to_share").cogroup(dealt.groupBy("family", "share")).applyInArrow(
+    return sent.groupBy(*[f"to_{c}" for c in by], "to_share", "to_turn").cogroup(dealt.groupBy(*by, "share", "turn")).applyInArrow(
         _confirm(percent), "a long, b long"
     )
 
@@ -161,8 +170,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
        one node, so thousands of copies cost one row.
     2. Nodes that share a band key form families (links here are only likely).
     3. Within a family, full sets are compared: first a few leaders against all
-       members, then only members that are still apart from the rest. Families
-       of up to ``LEADERS`` members are thus compared completely at once.
+       members. Families of up to ``LEADERS`` members are thus compared
+       completely at once. In larger ones the members with the most links lead
+       next, such as the original of many copies, as long as that at least
+       halves the number of members apart from the family's largest group.
+    4. Members still apart are compared with all that share a band key with them.
 
     A pair at the threshold shares no band with a chance below 1 in 100,000.
     """
@@ -184,16 +196,33 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     turn = F.row_number().over(Window.partitionBy("family").orderBy(F.xxhash64("node"), "node"))
     leaders = families.withColumn("turn", turn).where(F.col("turn") <= LEADERS).select("node")
-    links = checkpointed(_links(members.join(leaders, "node", "left_semi"), members, percent))
+    links = checkpointed(_links(members.join(leaders, "node", "left_semi"), members, ["family"], percent))
     large = families.groupBy("family").count().where(F.col("count") > LEADERS)
     if not large.isEmpty():
-        joined = connected_components(links)
-        groups = families.join(large, "family", "left_semi").join(joined, "node", "left").select(
-            "node", "family", F.coalesce("component", "node").alias("part")
-        )
-        largest = groups.groupBy("family", "part").count().groupBy("family").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
-        apart = groups.join(largest, "family").where("part <> main").select("node")
-        links = links.union(_links(members.join(apart, "node", "left_semi"), members, percent))
+        crowd = checkpointed(families.join(large, "family", "left_semi"))
+        before = None
+        while True:
+            joined = connected_components(links)
+            parts = checkpointed(crowd.join(joined, "node", "left").select("node", "family", F.coalesce("component", "node").alias("part")))
+            largest = parts.groupBy("family", "part").count().groupBy("family").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
+            apart = checkpointed(parts.join(largest, "family").where("part <> main").select("node", "family"))
+            n_apart = apart.count()
+            if not n_apart or before is not None and 2 * n_apart > before:
+                break
+            before = n_apart
+            unsettled = apart.select("family").distinct()
+            linked = links.groupBy(F.col("b").alias("node")).count()
+            most = F.row_number().over(Window.partitionBy("family").orderBy(F.desc("count"), "node"))
+            fresh = crowd.join(unsettled, "family", "left_semi").join(leaders, "node", "left_anti").join(linked, "node")
+            fresh = checkpointed(fresh.withColumn("turn", most).where(F.col("turn") <= LEADERS).select("node"))
+            there = members.join(unsettled, "family", "left_semi")
+            links = checkpointed(links.union(_links(there.join(fresh, "node", "left_semi"), there, ["family"], percent)))
+            leaders = leaders.union(fresh)
+        if n_apart:
+            keyed = one_each.join(parts, "node")
+            mixed = keyed.groupBy("band", "key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+            close = keyed.join(mixed, ["band", "key"], "left_semi").select("node", "band", "key").join(members.select("node", "shingles"), "node")
+            links = links.union(_links(close.join(apart, "node", "left_semi"), close, ["band", "key"], percent))
     found = connected_components(links)
     ids = nodes.join(found, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
     return signed.join(ids, "set_id", "left").select(
