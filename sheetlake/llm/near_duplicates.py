@@ -14,11 +14,18 @@ from sheetlake.llm.components import connected_components
 from sheetlake.llm.hashing import shingle_sets
 from sheetlake.llm.shared import read, stored, text_slices
 
-BANDS, ROWS = 28, 6
+ROWS = 6
+# The chance that a pair at the threshold shares no band key.
+MISSED = 2e-6
 LEADERS = 64
 TARGETS_A_TASK = 1024
 
 
+def bands_for(percent: int) -> int:
+    """The fewest bands with which a pair at the threshold is missed with a chance of at most ``MISSED``."""
+    return int(np.ceil(np.log(MISSED) / np.log1p(-((min(percent, 99) / 100) ** ROWS))))
+
+
 def _spread32(x: np.ndarray) -> np.ndarray:
     """A permutation of the 32-bit integers (murmur3 finaliser)."""
     x = x ^ (x >> np.uint32(16))
@@ -176,11 +183,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
        halves the number of members apart from the family's largest group.
     4. Members still apart are compared with all that share a band key with them.
 
-    A pair at the threshold shares no band with a chance below 1 in 100,000.
+    A pair at the threshold shares no band with a chance of at most ``MISSED``.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = stored(
-        docs.mapInArrow(_sign(width, BANDS, ROWS), "doc_id long, n_shingles long, set_id binary, keys array<long>"),
+        docs.mapInArrow(_sign(width, bands_for(percent), ROWS), "doc_id long, n_shingles long, set_id binary, keys array<long>"),
         "signatures",
     )
     nodes = signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("node"))
