@@ -100,6 +100,8 @@ def test_incremental_ingest_keeps_newest_delivery(spark, tmp_path):
     # The correction lands first but the original is older, so it must not replace it.
     _land(zone, "c/Input/corrections/30_06_2021.zip", _delivery("PF0001", "new"), dt.datetime(2021, 7, 9))
     _land(zone, "c/Input/notes.txt", b"not a zip", dt.datetime(2021, 7, 1))
+    _land(zone, "c/Input/empty.zip", b"", dt.datetime(2021, 7, 1))
+    _land(zone, "c/Input/_upload.zip", b"half a file", dt.datetime(2021, 7, 1))
     _run(SD.start_delivery_ingest(spark, zone, lake, ledger, rejects, ckpt, max_files_per_trigger=1))
     _land(zone, "c/Input/30_06_2021.zip", _delivery("PF0001", "old"), dt.datetime(2021, 7, 2))
     _run(SD.start_delivery_ingest(spark, zone, lake, ledger, rejects, ckpt, max_files_per_trigger=1))
@@ -110,4 +112,8 @@ def test_incremental_ingest_keeps_newest_delivery(spark, tmp_path):
     paths = sorted(r.path for r in spark.read.parquet(ledger).collect())
     assert paths == ["c/Input/30_06_2021.zip", "c/Input/corrections/30_06_2021.zip", "c/Input/notes.txt"]
     reasons = {r.source_path: r.reason.split(":")[0] for r in spark.read.parquet(rejects).collect()}
-    assert reasons == {"c/Input/notes.txt": "unreadable_archive"}
+    assert reasons == {
+        "c/Input/notes.txt": "unreadable_archive",
+        "c/Input/empty.zip": "empty_file",
+        "c/Input/_upload.zip": "hidden_file",
+    }
