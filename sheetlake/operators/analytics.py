@@ -121,54 +121,43 @@ def portfolio_holding_overlap(curated: DataFrame) -> DataFrame:
     )
 
 
-def approx_holding_overlap(
-    curated: DataFrame, threshold: float = 0.3, num_hashes: int = 128, rows_per_band: int = 2
-) -> DataFrame:
+def similar_holding_sets(curated: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Portfolio pairs on the same date whose holdings' Jaccard similarity is at least ``threshold``.
 
-    Candidates come from MinHash locality-sensitive hashing: each holding set
-    gets ``num_hashes`` seeded minimum hashes (plain ``min`` aggregates, so
-    map-side combining applies), cut into bands of ``rows_per_band``; two
-    sets become a candidate pair when a whole band agrees. With 64 bands of
-    2, a pair at Jaccard 0.4 is missed with probability (1 - 0.4**2)**64,
-    about 1e-5. Candidates are then scored exactly on their holdings, so the
-    reported value has no estimation error and no pair below the threshold
-    is reported.
+    An exact similarity join with a prefix filter. Each set lists its securities from
+    the date's rarest to its most common. Two sets that are similar enough share a
+    security among the first ``n - ceil(threshold * n) + 1`` of each, so only those
+    prefixes are joined: widely held securities come last and mostly stay out. Where
+    two prefixes meet, the places of the shared security bound what the sets can
+    have in common, which drops most dissimilar pairs before any set is compared.
+    The remaining ones are compared in full.
     """
-    bands = num_hashes // rows_per_band
-    # Signatures and both verification joins read the holding sets; they are
-    # materialised once in the shared checkpoint folder.
-    h = checkpointed(holding_sets(curated).select("Reporting_Date", "Portfolio_Code", "CUSIP", "n"))
-    sig = h.groupBy("Reporting_Date", "Portfolio_Code").agg(
-        *[F.min(F.xxhash64(F.lit(i), "CUSIP")).alias(f"m{i}") for i in range(num_hashes)]
-    )
-    band_hash = F.array(
-        *[
-            F.xxhash64(F.lit(b), *[F.col(f"m{b * rows_per_band + j}") for j in range(rows_per_band)])
-            for b in range(bands)
-        ]
-    )
-    band_keys = sig.select(
-        "Reporting_Date", "Portfolio_Code", F.posexplode(band_hash).alias("band", "bucket")
-    )
-    l = band_keys.select("Reporting_Date", "band", "bucket", F.col("Portfolio_Code").alias("portfolio_a"))
-    r = band_keys.select("Reporting_Date", "band", "bucket", F.col("Portfolio_Code").alias("portfolio_b"))
+    # The prefixes and both sides of the comparison read the sets.
+    held = checkpointed(holding_sets(curated).select("Reporting_Date", "Portfolio_Code", "CUSIP", "n"))
+    spread = held.groupBy("Reporting_Date", "CUSIP").agg(F.count(F.lit(1)).alias("holders"))
+    rare_first = Window.partitionBy("Reporting_Date", "Portfolio_Code").orderBy("holders", "CUSIP")
+    placed = held.join(spread, ["Reporting_Date", "CUSIP"]).withColumn("place", F.row_number().over(rare_first))
+    # A hair below, so that a rounding error can't shorten a prefix.
+    prefixes = placed.where(F.col("place") <= F.col("n") - F.ceil(threshold * F.col("n") - 1e-9) + 1)
+
+    def side(name: str) -> DataFrame:
+        own = {"Portfolio_Code": f"portfolio_{name}", "n": f"n_{name}", "place": f"place_{name}"}
+        return prefixes.select("Reporting_Date", "CUSIP", *[F.col(c).alias(alias) for c, alias in own.items()])
+
+    possible = 1 + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    needed = threshold / (1 + threshold) * (F.col("n_a") + F.col("n_b"))
     candidates = (
-        l.join(r, ["Reporting_Date", "band", "bucket"])
-        .filter(F.col("portfolio_a") < F.col("portfolio_b"))
+        side("a").join(side("b"), ["Reporting_Date", "CUSIP"])
+        .where((F.col("portfolio_a") < F.col("portfolio_b")) & (possible >= needed - 1e-9))
         .select("Reporting_Date", "portfolio_a", "portfolio_b")
         .distinct()
     )
-    ha = h.select("Reporting_Date", F.col("Portfolio_Code").alias("portfolio_a"), "CUSIP", F.col("n").alias("na"))
-    hb = h.select("Reporting_Date", F.col("Portfolio_Code").alias("portfolio_b"), "CUSIP", F.col("n").alias("nb"))
-    shared = (
-        candidates.join(ha, ["Reporting_Date", "portfolio_a"])
-        .join(hb, ["Reporting_Date", "portfolio_b", "CUSIP"])
-        .groupBy("Reporting_Date", "portfolio_a", "portfolio_b")
-        .agg(F.count(F.lit(1)).alias("shared"), F.first("na").alias("na"), F.first("nb").alias("nb"))
-    )
-    j = (F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared"))).cast("double")
-    return shared.select("Reporting_Date", "portfolio_a", "portfolio_b", j.alias("jaccard_estimate")).filter(
+    sets = held.groupBy("Reporting_Date", "Portfolio_Code").agg(F.collect_list("CUSIP").alias("set"))
+    a, b = (sets.select("Reporting_Date", F.col("Portfolio_Code").alias(f"portfolio_{x}"), F.col("set").alias(f"set_{x}")) for x in "ab")
+    shared = F.size(F.array_intersect("set_a", "set_b"))
+    jaccard = (shared / (F.size("set_a") + F.size("set_b") - shared)).cast("double")
+    compared = candidates.join(a, ["Reporting_Date", "portfolio_a"]).join(b, ["Reporting_Date", "portfolio_b"])
+    return compared.select("Reporting_Date", "portfolio_a", "portfolio_b", jaccard.alias("jaccard_estimate")).where(
         F.col("jaccard_estimate") >= threshold
     )
 

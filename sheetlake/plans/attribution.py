@@ -10,14 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetlake.io import read_sheet_rows
+from sheetlake.io import read_sheet_rows, work_dir
 from sheetlake.layout import CELL_COLUMNS, REPORT_SHEETS
 from sheetlake.operators import analytics as A
 from sheetlake.operators import curate as C
+from sheetlake.operators import holdings as H
 from sheetlake.operators import metadata as M
+from sheetlake.operators import performance as PF
 from sheetlake.operators import quality as Q
 from sheetlake.operators import rows as R
 from sheetlake.operators import schema as P
+from sheetlake.sinks import warehouse as W
 
 ROW_KEY = ["source_path", "sheet_index", "row_num"]
 RAW_ROW = ["source_path", "sheet_index", "row_num", "cells"]
@@ -254,8 +257,40 @@ def portfolio_holding_overlap(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_holding_overlap(spark: SparkSession, tables: str) -> DataFrame:
-    """Portfolio pairs with Jaccard overlap of at least 0.3 (LSH candidates, exact scores)."""
-    return A.approx_holding_overlap(curated(spark, tables))
+    """Portfolio pairs with Jaccard overlap of at least 0.3."""
+    return A.similar_holding_sets(curated(spark, tables))
+
+
+def holding_periods(spark: SparkSession, tables: str) -> DataFrame:
+    """When each portfolio entered and left each security, with the weights at both ends."""
+    return H.holding_periods(curated(spark, tables)).select(
+        "Portfolio_Code", "CUSIP", "first_date", "last_date", "dates", "first_weight", "last_weight", "still_held"
+    )
+
+
+def holding_esg_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Each holding's sector and ESG buckets side by side, per workbook and lens."""
+    return H.esg_profile(curated(spark, tables))
+
+
+def portfolio_trailing_performance(spark: SparkSession, tables: str) -> DataFrame:
+    """Twelve-month return and tracking error of every portfolio, at each report date."""
+    return PF.trailing_performance(PF.return_entries(read_sheet_rows(spark, tables)))
+
+
+def lens_return_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Reported quarter- and year-to-date returns against the compounded monthly ones."""
+    return PF.reconcile_lenses(PF.return_entries(read_sheet_rows(spark, tables)))
+
+
+def warehouse_attribution_load(spark: SparkSession, tables: str, uri: str | None = None) -> DataFrame:
+    """Load all holdings into the warehouse at ``uri`` (default: a fresh shared folder) and read them with their names."""
+    uri = uri or work_dir(spark, "warehouse")
+    W.load_warehouse(read_sheet_rows(spark, tables), uri)
+    return W.named_holdings(spark, uri).select(
+        *ROW_KEY, "Portfolio_Code", "portfolio_name", "CUSIP", "security_name", "Reporting_Date", "time_lens", "dimension",
+        "Filter_Level_2", "Portfolio_weight", "Active_weight", "Active_returncontribution",
+    )
 
 
 def approx_distinct_holdings(spark: SparkSession, tables: str) -> DataFrame:

@@ -23,5 +23,5 @@ def statement(name: str) -> str:
 
 def available() -> list[str]:
     """Names of all statements that are whole queries (not shared parts)."""
-    parts = {"sheet_info", "kept_body_rows", "gics_holdings"}
+    parts = {"sheet_info", "kept_body_rows", "gics_holdings", "return_entries"}
     return sorted(p.stem for p in SQL_FOLDER.glob("*.sql") if p.stem not in parts)

@@ -11,10 +11,10 @@ HEADER = [
 ]
 
 
-def row(a=None, b=None, c=None, d=None, e=None, i=None, l=None, **cols):
-    """A 17-cell row from a few named columns (A-E, I, L, or any letter in cols)."""
+def row(a=None, b=None, c=None, d=None, e=None, f=None, i=None, l=None, **cols):
+    """A 17-cell row from a few named columns (A-F, I, L, or any letter in cols)."""
     cells = [None] * 17
-    for letter, value in dict(A=a, B=b, C=c, D=d, E=e, I=i, L=l, **cols).items():
+    for letter, value in dict(A=a, B=b, C=c, D=d, E=e, F=f, I=i, L=l, **cols).items():
         if value is not None:
             cells[ord(letter) - ord("A")] = value
     while cells and cells[-1] is None:

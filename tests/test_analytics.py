@@ -39,7 +39,7 @@ def test_approx_overlap_finds_similar_pairs(spark):
     for k in range(12):
         keep = set(rng.sample(sorted(base), 60 - 5 * k))
         sets[f"P{k:02d}"] = keep | set(rng.sample(universe, 5 * k))
-    got = {(r.portfolio_a, r.portfolio_b): r.jaccard_estimate for r in A.approx_holding_overlap(_holdings_frame(spark, sets)).collect()}
+    got = {(r.portfolio_a, r.portfolio_b): r.jaccard_estimate for r in A.similar_holding_sets(_holdings_frame(spark, sets)).collect()}
     for a, b in itertools.combinations(sorted(sets), 2):
         j = _jaccard(sets[a], sets[b])
         if j >= 0.4:
