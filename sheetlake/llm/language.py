@@ -150,7 +150,7 @@ def learn_languages(docs: DataFrame) -> ByteTagger | None:
     text, room = F.col("text").cast("string"), F.greatest(F.length("text") - WINDOW, F.lit(1))
     pieces = [F.substring(text, (1 + F.pmod(F.xxhash64("doc_id", F.lit(k)), room)).cast("int"), F.lit(WINDOW)) for k in range(PIECES_A_DOC)]
     rows = (
-        docs.join(chosen, F.col("doc_id") == F.col("chosen"), "left_semi")
+        docs.where("lang is not null").join(chosen, F.col("doc_id") == F.col("chosen"), "left_semi")
         .select("lang", F.explode(F.array(*pieces)).alias("piece")).where(F.col("piece").rlike(r"\p{L}")).orderBy("lang", "piece").toArrow()
     )
     if not rows.num_rows:

@@ -13,7 +13,8 @@ from sheetlake.llm.hashing import word_hashes
 from sheetlake.llm.shared import in_test_fold, read, text_slices
 
 TRAINING_DOCS = 6000
-TRAINING_LINES = 100
+# Longer texts are learned whole, in chains of so many lines.
+CHAIN = 100
 THRESHOLD = 0.3
 
 _SYMBOL, _UPPER, _LETTER, _DIGIT = (np.zeros(256, np.float32) for _ in range(4))
@@ -134,15 +135,14 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, texts in text_slices(batch.column(0)):
             features, counts = line_features(texts)
             starts = np.cumsum(counts) - counts
-            rows = [features[s : s + min(n, TRAINING_LINES)].tobytes() for s, n in zip(starts, counts)]
+            rows = [features[s : s + n].tobytes() for s, n in zip(starts, counts)]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), good.slice(first, len(texts))], ["features", "good"])
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame) -> dict:
     """Fit the model on ``TRAINING_DOCS`` labelled documents outside the test fold.
 
-    The documents with the smallest id hashes are taken, and the first
-    ``TRAINING_LINES`` lines of each, so what reaches the driver is bounded.
+    The documents with the smallest id hashes are taken, with all their lines.
     """
     chosen = (
         labels.where("quality is not null").where(~in_test_fold(F.col("doc_id")))
@@ -159,7 +159,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> dict:
         return {"weights": np.zeros(width), "moves": np.zeros((2, 2)), "prior": 0.5}
     width = line_features([b""])[0].shape[1]
     features = [np.frombuffer(x, np.float32).reshape(-1, width) for x in rows.column("features").to_pylist()]
-    return fit(np.concatenate(features), np.array([len(x) for x in features]), good)
+    chains = [[CHAIN] * ((len(x) - 1) // CHAIN) + [(len(x) - 1) % CHAIN + 1] for x in features]
+    return fit(np.concatenate(features), np.concatenate(chains), np.repeat(good, [len(c) for c in chains]))
 
 
 def _score(model: dict):

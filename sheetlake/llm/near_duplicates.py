@@ -18,7 +18,7 @@ ROWS = 6
 # The chance that a pair at the threshold shares no band key.
 MISSED = 2e-6
 LEADERS = 64
-TARGETS_A_TASK = 1024
+SHINGLES_A_TASK = 1 << 21
 
 
 def bands_for(percent: int) -> int:
@@ -79,8 +79,9 @@ def _sign(width: int, bands: int, rows: int):
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(ids, pa.binary()),
                         pa.array(keys, pa.list_(pa.int64())),
+                        batch.column(2).slice(first, len(texts)),
                     ],
-                    ["doc_id", "n_shingles", "set_id", "keys"],
+                    ["doc_id", "n_shingles", "set_id", "keys", "text_hash"],
                 )
 
     return work
@@ -104,10 +105,15 @@ def _sets(width: int):
 
 
 def _confirm(percent: int):
-    """Links between two blocks of sets: every asking set against every set of the share."""
+    """Links between two blocks of sets: every asking set against every set of the share.
+
+    Of all links found, only those are returned that hold the linked sets together:
+    one for each set of the share, with the number ``n`` of asking sets it is linked
+    with, and one wherever two asking sets turn out to be connected.
+    """
 
     def work(asking: pa.Table, share: pa.Table) -> pa.Table:
-        a, b = [], []
+        a, b, n = [], [], []
         if asking.num_rows and share.num_rows:
             nodes = share.column("node").to_numpy()
             sets = [np.frombuffer(s, np.uint64) for s in share.column("shingles").to_pylist()]
@@ -116,16 +122,26 @@ def _confirm(percent: int):
             hashes = np.concatenate(sets)
             order = np.argsort(hashes, kind="stable")
             hashes, owners = hashes[order], owners[order]
-            for node, raw in zip(asking.column("asker").to_pylist(), asking.column("asked").to_pylist()):
+            askers = asking.column("asker").to_numpy()
+            group, first, linked = np.arange(len(askers)), np.full(len(sets), -1), np.zeros(len(sets), np.int64)
+            for i, raw in enumerate(asking.column("asked").to_pylist()):
                 own = np.frombuffer(raw, np.uint64)
                 left, right = np.searchsorted(hashes, own, "left"), np.searchsorted(hashes, own, "right")
                 runs = right - left
                 at = np.arange(runs.sum()) + np.repeat(left - np.concatenate(([0], np.cumsum(runs)[:-1])), runs)
                 both = np.bincount(owners[at], minlength=len(sets))
-                found = nodes[(100 * both >= percent * (len(own) + sizes - both)) & (nodes != node)]
-                a.extend([node] * len(found))
-                b.extend(found.tolist())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+                found = np.flatnonzero((100 * both >= percent * (len(own) + sizes - both)) & (nodes != askers[i]))
+                linked[found] += 1
+                for other in np.unique(group[first[found[first[found] >= 0]]]):
+                    if other != group[i]:
+                        a.append(askers[i])
+                        b.append(askers[other])
+                        n.append(0)
+                        group[group == other] = group[i]
+                first[found[first[found] < 0]] = i
+            held = np.flatnonzero(linked)
+            a, b, n = np.concatenate((a, askers[first[held]])), np.concatenate((b, nodes[held])), np.concatenate((n, linked[held]))
+        return pa.table({name: pa.array(np.asarray(x, np.int64)) for name, x in (("a", a), ("b", b), ("n", n))})
 
     return work
 
@@ -133,14 +149,13 @@ def _confirm(percent: int):
 def _links(asking: DataFrame, members: DataFrame, by: list[str], percent: int) -> DataFrame:
     """Confirmed links between ``asking`` sets and all ``members`` with the same values in ``by``.
 
-    Both sides are dealt out in blocks of about ``TARGETS_A_TASK`` sets and meet
+    Both sides are dealt out in blocks of about ``SHINGLES_A_TASK`` shingles and meet
     block by block, so no task holds a whole group of either side.
     """
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(*by).count().where(F.col("count") > TARGETS_A_TASK).select(
-            *by, F.ceil(F.col("count") / TARGETS_A_TASK).cast("int").alias(name)
-        )
+        size = F.sum(F.length("shingles") / 8)
+        return rows.groupBy(*by).agg(F.ceil(size / SHINGLES_A_TASK).cast("int").alias(name)).where(F.col(name) > 1)
 
     shares, turns = F.coalesce("shares", F.lit(1)), F.coalesce("turns", F.lit(1))
     many_members, many_asking = blocks(members, "shares"), blocks(asking, "turns")
@@ -159,7 +174,7 @@ def _links(asking: DataFrame, members: DataFrame, by: list[str], percent: int) -
         F.col("shingles").alias("asked"),
     )
     return sent.groupBy(*[f"to_{c}" for c in by], "to_share", "to_turn").cogroup(dealt.groupBy(*by, "share", "turn")).applyInArrow(
-        _confirm(percent), "a long, b long"
+        _confirm(percent), "a long, b long, n long"
     )
 
 
@@ -168,7 +183,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     Takes ``doc_id`` (long) and ``text``; other columns are ignored. Returns one
     row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
-    id reachable over links) and ``kept`` (the row whose id that is). A null or
+    id reachable over links), ``kept`` (the row whose id that is) and ``text_hash``
+    (``xxhash64`` of the text, to find the row again). A null or
     blank text has no shingles and links with nothing. Rows with one id count
     as one document. A row without an id never gives a group its name: it is
     kept only if nothing with an id has the same shingles.
@@ -187,7 +203,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = stored(
-        docs.mapInArrow(_sign(width, bands_for(percent), ROWS), "doc_id long, n_shingles long, set_id binary, keys array<long>"),
+        docs.select("*", F.xxhash64("text")).mapInArrow(
+            _sign(width, bands_for(percent), ROWS), "doc_id long, n_shingles long, set_id binary, keys array<long>, text_hash long"
+        ),
         "signatures",
     )
     nodes = signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("node"))
@@ -218,7 +236,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                 break
             before = n_apart
             unsettled = apart.select("family").distinct()
-            linked = links.groupBy(F.col("b").alias("node")).count()
+            linked = links.groupBy(F.col("b").alias("node")).agg(F.sum("n").alias("count")).where("count > 0")
             most = F.row_number().over(Window.partitionBy("family").orderBy(F.desc("count"), "node"))
             fresh = crowd.join(unsettled, "family", "left_semi").join(leaders, "node", "left_anti").join(linked, "node")
             fresh = checkpointed(fresh.withColumn("turn", most).where(F.col("turn") <= LEADERS).select("node"))
@@ -226,10 +244,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             links = checkpointed(links.union(_links(there.join(fresh, "node", "left_semi"), there, ["family"], percent)))
             leaders = leaders.union(fresh)
         if n_apart:
+            # Sets that share a band key meet at the smallest node with that key. Near copies
+            # share many keys but few such nodes, so a set travels a few times, not once a band.
             keyed = one_each.join(parts, "node")
-            mixed = keyed.groupBy("band", "key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-            close = keyed.join(mixed, ["band", "key"], "left_semi").select("node", "band", "key").join(members.select("node", "shingles"), "node")
-            links = links.union(_links(close.join(apart, "node", "left_semi"), close, ["band", "key"], percent))
+            mixed = keyed.groupBy("band", "key").agg(F.min("node").alias("meeting"), F.min("part").alias("low"), F.max("part").alias("high"))
+            places = keyed.join(mixed.where("low < high"), ["band", "key"]).select("node", "meeting").distinct()
+            close = places.join(members.select("node", "shingles"), "node")
+            links = links.union(_links(close.join(apart, "node", "left_semi"), close, ["meeting"], percent))
     found = connected_components(links)
     ids = nodes.join(found, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
     return signed.join(ids, "set_id", "left").select(
@@ -237,6 +258,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "n_shingles",
         F.coalesce("component", "doc_id").alias("component_id"),
         F.coalesce(F.col("doc_id") == F.coalesce("component", "doc_id"), F.col("component").isNull()).alias("kept"),
+        "text_hash",
     )
 
 

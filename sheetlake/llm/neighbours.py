@@ -127,8 +127,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = T
     members = stored(
         members.withColumn("number", F.min("vec_id").over(Window.partitionBy("vector"))), "vectors"
     )
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
-    band = F.round(F.log(length) / np.log(BAND)).cast("int").alias("band")
+    # Squares of components over the largest one can't overflow.
+    most = F.aggregate("vector", F.lit(0.0), lambda s, x: F.greatest(s, F.abs(x)))
+    shape = F.aggregate("vector", F.lit(0.0), lambda s, x: s + (x / most) * (x / most))
+    band = F.round((F.log(most) + F.log(shape) / 2) / np.log(BAND)).cast("int").alias("band")
     distinct = members.where("turn = 1").select("number", "vector", band)
     size = distinct.agg(F.max(F.size("vector"))).first()[0]
     if size is None:

@@ -154,20 +154,22 @@ def _write(shared: Broadcast):
     return work
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer: str) -> None:
-    """Encode whole texts and write token files to ``path`` in ascending ``doc_id`` order.
+def write_tokens(docs: DataFrame, path: str, tokenizer: str, order: tuple[str, ...] = ("doc_id",)) -> None:
+    """Encode whole texts and write token files to ``path`` in ascending order of some columns.
 
     ``docs`` has ``doc_id`` (long) and ``text``; other columns are ignored.
     ``tokenizer`` is the file of a `tokenizers` definition that drops white
     space. Every document ends with the id 1; a null or blank text is that id
-    alone. Rows with one id stay apart, ordered by their texts' hashes, and
-    rows without an id come first.
+    alone. Rows that are equal in ``order`` are ordered by their texts' hashes, and
+    nulls come first.
     """
+    keys = [f"key{i}" for i in range(len(order))] + ["tie"]
     ordered = (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *map(F.col, order))
+        .toDF("doc_id", "text", *keys[:-1])
         .withColumn("tie", F.xxhash64("text"))
-        .repartitionByRange("doc_id", "tie")
-        .sortWithinPartitions("doc_id", "tie")
+        .repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
         .select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     )
     encoder = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer).read_text()})
@@ -214,7 +216,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def corpus_tokens(spark: SparkSession, folder: str, docs: DataFrame | None = None, tokenizer: str | None = None) -> DataFrame:
+def corpus_tokens(
+    spark: SparkSession, folder: str, docs: DataFrame | None = None, tokenizer: str | None = None, order: tuple[str, ...] = ("doc_id",)
+) -> DataFrame:
     """Write the token files of ``documents`` to the shared work folder and read each document's digest back.
 
     ``tokenizer`` defaults to ``word_bpe_49k.json`` in the folder that the
@@ -222,5 +226,5 @@ def corpus_tokens(spark: SparkSession, folder: str, docs: DataFrame | None = Non
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     path = work_dir(spark, "token-files")
-    write_tokens(read(spark, folder, "documents") if docs is None else docs, path, tokenizer)
+    write_tokens(read(spark, folder, "documents") if docs is None else docs, path, tokenizer, order)
     return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))

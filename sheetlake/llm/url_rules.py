@@ -12,7 +12,6 @@ from sheetlake.llm.shared import read, stored
 # (host and path start, verdict); a rule also covers the host's subdomains.
 CURATED = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 BLOCKED = "verdict:block"
-LINE_START = 60
 
 
 def _lower(text: Column) -> Column:
@@ -101,20 +100,20 @@ def matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
 def labelled_urls(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """URLs of pages that carry the text of a labelled document, with ``bad`` if it is poor or toxic.
 
-    A page belongs to the document with which it shares the start of a line of
-    ``LINE_START`` characters. Lines of documents with different labels tell nothing.
+    A page belongs to the documents with which it shares a whole line, blanks at its
+    ends aside. Lines of documents with different labels tell nothing.
     """
     marked = labels.select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
-    lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).where(F.length("line") >= LINE_START)
-    starts = (
+    lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).select("doc_id", F.trim("line").alias("line"))
+    told = (
         # Hashes travel to the labels, not texts.
-        lines.select("doc_id", F.xxhash64(F.substring("line", 1, LINE_START)).alias("start")).join(marked, "doc_id")
-        .groupBy("start").agg(F.max("bad").alias("bad"), F.min("bad").alias("least")).where("bad <=> least").drop("least")
+        lines.where("line <> ''").select("doc_id", F.xxhash64("line").alias("line")).join(marked, "doc_id")
+        .groupBy("line").agg(F.max("bad").alias("bad"), F.min("bad").alias("least")).where("bad <=> least").drop("least")
     )
-    runs = F.regexp_extract_all("html", F.lit(f">([^<>]{{{LINE_START}}})"), F.lit(1))
+    runs = F.transform(F.regexp_extract_all("html", F.lit(">([^<>]+)<"), F.lit(1)), F.trim)
     return (
-        pages.select("url", F.explode(F.array_distinct(runs)).alias("run")).select("url", F.xxhash64("run").alias("start"))
-        .join(starts, "start").groupBy("url").agg(F.max("bad").alias("bad"))
+        pages.select("url", F.explode(F.array_distinct(runs)).alias("run")).select("url", F.xxhash64("run").alias("line"))
+        .join(told, "line").groupBy("url").agg(F.max("bad").alias("bad"))
     )
 
 
