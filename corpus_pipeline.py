@@ -25,31 +25,45 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id.
 
-    Of rows that share an id, one stays. Rows without an id stay.
+    Different texts under one id are told apart. Of rows that share both id and text,
+    one stays. Rows without an id go if a text with an id is equal or alike.
     """
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    repeated = kept.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
+    found = near_duplicates(docs).where("not kept")
+    dropped = found.select(F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_text")).distinct()
+    text_hash = F.xxhash64(F.col("text").cast("string"))
+    kept = docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (text_hash == F.col("gone_text")), "left_anti")
+    repeated = kept.groupBy(F.col("doc_id").alias("id"), text_hash.alias("hash")).count().where("count > 1").select("id", "hash")
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once)
+    again = F.col("doc_id").eqNullSafe(F.col("id")) & (text_hash == F.col("hash"))
+    once = kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, again, "left_anti").union(once)
 
 
 def drop_leaked_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no item of ``benchmark``."""
-    leaked = find_leaks(docs, read(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    """Documents whose text holds no item of ``benchmark``, whatever their id; null texts stay."""
+    text_hash = F.xxhash64(F.col("text").cast("string"))
+    texts = docs.select(text_hash.alias("doc_id"), "text")
+    leaked = find_leaks(texts, read(spark, folder, "benchmark")).select(F.col("doc_id").alias("leaked")).distinct()
+    return docs.join(leaked, text_hash == F.col("leaked"), "left_anti")
 
 
 def draw_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document at least once, and more often where its source is to weigh more."""
-    return mix_sources(docs).select("doc.*")
+    """Every document at least once, and more often where its source is to weigh more.
+
+    The rows are in the order of their turns, so written files keep the sources at
+    their weights from first to last, with repeated draws of a document far apart.
+    Documents without an id or a source are drawn like any other.
+    """
+    return mix_sources(docs).orderBy("turn").select("doc.*")
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The digest of each document in the token files written from all drawn documents."""
-    return corpus_tokens(spark, folder, docs)
+    """The digest of each document in the token files, written in the order in which ``docs`` lies in its files.
+
+    Null texts are empty documents; rows without an id and repeated rows stay.
+    """
+    return corpus_tokens(spark, folder, docs, order=("_metadata.file_name", "_metadata.row_index"))
 
 
 STAGES = [
