@@ -21,6 +21,8 @@ def _to_smallest(links: DataFrame, keep_smaller: bool) -> DataFrame:
         pairs = links.select(F.col("a").alias("node"), F.col("b").alias("near")).union(
             links.select(F.col("b").alias("node"), F.col("a").alias("near"))
         )
+    # Dealt out once for both the minima and the join.
+    pairs = pairs.repartition("node")
     smallest = pairs.groupBy("node").agg(F.min("near").alias("least_near")).withColumn("least", F.least("node", "least_near"))
     moved = pairs.join(smallest, "node")
     if keep_smaller:

@@ -107,9 +107,9 @@ def _sets(width: int):
 def _confirm(percent: int):
     """Links between two blocks of sets: every asking set against every set of the share.
 
-    Of all links found, only those are returned that hold the linked sets together:
-    one for each set of the share, with the number ``n`` of asking sets it is linked
-    with, and one wherever two asking sets turn out to be connected.
+    Every set comes with the ``part`` of its family that it is known to belong to. Of
+    all links found, only those are returned that join parts, each pair once. A set
+    that is linked with any also gives a row with itself, where ``n`` counts them.
     """
 
     def work(asking: pa.Table, share: pa.Table) -> pa.Table:
@@ -123,7 +123,10 @@ def _confirm(percent: int):
             order = np.argsort(hashes, kind="stable")
             hashes, owners = hashes[order], owners[order]
             askers = asking.column("asker").to_numpy()
-            group, first, linked = np.arange(len(askers)), np.full(len(sets), -1), np.zeros(len(sets), np.int64)
+            known = np.concatenate((asking.column("asker_part").to_numpy(), share.column("part").to_numpy()))
+            parts, part = np.unique(known, return_inverse=True)
+            group, own_part, part = np.arange(len(parts)), part[: len(askers)], part[len(askers) :]
+            linked = np.zeros(len(sets), np.int64)
             for i, raw in enumerate(asking.column("asked").to_pylist()):
                 own = np.frombuffer(raw, np.uint64)
                 left, right = np.searchsorted(hashes, own, "left"), np.searchsorted(hashes, own, "right")
@@ -132,15 +135,14 @@ def _confirm(percent: int):
                 both = np.bincount(owners[at], minlength=len(sets))
                 found = np.flatnonzero((100 * both >= percent * (len(own) + sizes - both)) & (nodes != askers[i]))
                 linked[found] += 1
-                for other in np.unique(group[first[found[first[found] >= 0]]]):
-                    if other != group[i]:
-                        a.append(askers[i])
-                        b.append(askers[other])
-                        n.append(0)
-                        group[group == other] = group[i]
-                first[found[first[found] < 0]] = i
+                groups, one_of = np.unique(group[part[found]], return_index=True)
+                other = groups != group[own_part[i]]
+                if other.any():
+                    a.extend([askers[i]] * int(other.sum()))
+                    b.extend(nodes[found[one_of[other]]])
+                    group[np.isin(group, groups)] = group[own_part[i]]
             held = np.flatnonzero(linked)
-            a, b, n = np.concatenate((a, askers[first[held]])), np.concatenate((b, nodes[held])), np.concatenate((n, linked[held]))
+            a, b, n = np.append(a, nodes[held]), np.append(b, nodes[held]), np.append(np.zeros(len(a)), linked[held])
         return pa.table({name: pa.array(np.asarray(x, np.int64)) for name, x in (("a", a), ("b", b), ("n", n))})
 
     return work
@@ -164,6 +166,7 @@ def _links(asking: DataFrame, members: DataFrame, by: list[str], percent: int) -
         F.pmod(F.hash("node"), shares).alias("share"),
         F.explode(F.sequence(F.lit(0), turns - 1)).alias("turn"),
         "node",
+        "part",
         "shingles",
     )
     sent = asking.join(many_members, by, "left").join(many_asking, by, "left").select(
@@ -171,6 +174,7 @@ def _links(asking: DataFrame, members: DataFrame, by: list[str], percent: int) -
         F.explode(F.sequence(F.lit(0), shares - 1)).alias("to_share"),
         F.pmod(F.hash("node"), turns).alias("to_turn"),
         F.col("node").alias("asker"),
+        F.col("part").alias("asker_part"),
         F.col("shingles").alias("asked"),
     )
     return sent.groupBy(*[f"to_{c}" for c in by], "to_share", "to_turn").cogroup(dealt.groupBy(*by, "share", "turn")).applyInArrow(
@@ -209,7 +213,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "signatures",
     )
     nodes = signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("node"))
-    one_each = signed.join(nodes, "set_id").where("doc_id = node").select("node", F.posexplode("keys").alias("band", "key"))
+    signatures_of = signed.join(nodes, "set_id").where("doc_id = node").select("node", "keys")
+    one_each = signatures_of.select("node", F.posexplode("keys").alias("band", "key"))
     firsts = one_each.groupBy("band", "key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     likely = one_each.join(firsts, ["band", "key"]).select(F.col("node").alias("a"), F.col("first").alias("b"))
     families = checkpointed(connected_components(likely).withColumnRenamed("component", "family"))
@@ -221,7 +226,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     turn = F.row_number().over(Window.partitionBy("family").orderBy(F.xxhash64("node"), "node"))
     leaders = families.withColumn("turn", turn).where(F.col("turn") <= LEADERS).select("node")
-    links = checkpointed(_links(members.join(leaders, "node", "left_semi"), members, ["family"], percent))
+    alone = members.withColumn("part", F.col("node"))
+    links = checkpointed(_links(alone.join(leaders, "node", "left_semi"), alone, ["family"], percent))
     large = families.groupBy("family").count().where(F.col("count") > LEADERS)
     if not large.isEmpty():
         crowd = checkpointed(families.join(large, "family", "left_semi"))
@@ -240,15 +246,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             most = F.row_number().over(Window.partitionBy("family").orderBy(F.desc("count"), "node"))
             fresh = crowd.join(unsettled, "family", "left_semi").join(leaders, "node", "left_anti").join(linked, "node")
             fresh = checkpointed(fresh.withColumn("turn", most).where(F.col("turn") <= LEADERS).select("node"))
-            there = members.join(unsettled, "family", "left_semi")
+            there = members.join(unsettled, "family", "left_semi").join(parts.select("node", "part"), "node")
             links = checkpointed(links.union(_links(there.join(fresh, "node", "left_semi"), there, ["family"], percent)))
             leaders = leaders.union(fresh)
         if n_apart:
             # Sets that share a band key meet at the smallest node with that key. Near copies
             # share many keys but few such nodes, so a set travels a few times, not once a band.
-            keyed = one_each.join(parts, "node")
+            there = parts.join(apart.select("family").distinct(), "family", "left_semi")
+            keyed = signatures_of.join(there, "node").select("node", "part", F.posexplode("keys").alias("band", "key"))
             mixed = keyed.groupBy("band", "key").agg(F.min("node").alias("meeting"), F.min("part").alias("low"), F.max("part").alias("high"))
-            places = keyed.join(mixed.where("low < high"), ["band", "key"]).select("node", "meeting").distinct()
+            places = keyed.join(mixed.where("low < high"), ["band", "key"]).select("node", "part", "meeting").distinct()
             close = places.join(members.select("node", "shingles"), "node")
             links = links.union(_links(close.join(apart, "node", "left_semi"), close, ["meeting"], percent))
     found = connected_components(links)

@@ -72,10 +72,11 @@ def test_a_large_family_gives_few_links_per_member():
         sets.append(np.unique(copy).tobytes())
     import pyarrow as pa
 
-    share = pa.table({"node": list(range(1000)), "shingles": sets})
-    asking = pa.table({"asker": list(range(64)), "asked": sets[:64]})
+    share = pa.table({"node": list(range(1000)), "part": list(range(1000)), "shingles": sets})
+    asking = pa.table({"asker": list(range(64)), "asker_part": list(range(64)), "asked": sets[:64]})
     links = N._confirm(80)(asking, share).to_pydict()
-    assert len(links["a"]) <= 1000 + 64
+    assert sum(a != b for a, b in zip(links["a"], links["b"])) == 999
+    assert len(links["a"]) == 1999
     assert sum(links["n"]) == 64 * 999
     reached, grown = {0}, True
     while grown:
