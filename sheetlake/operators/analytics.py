@@ -285,13 +285,13 @@ def portfolio_style_clusters(curated: DataFrame, k: int = 4, seed: int = 7) -> D
     initialisation, iterations run as Spark jobs), so no profile passes
     through the driver; only the cluster centres do. All dates are
     clustered together, so a cluster names the same style on every date and
-    a portfolio's moves between clusters show style drift. There can't be more
-    clusters than different profiles; a single profile is its own centre. Output:
-    one row per portfolio and date with its cluster and distance to the centre.
+    a portfolio's moves between clusters show style drift. Without two different
+    profiles there is nothing to cluster, and all are in cluster 0. Output: one row
+    per portfolio and date with its cluster and distance to the centre.
     """
     prof = checkpointed(sector_profiles(curated))
     cols = [c for c in prof.columns if c.startswith("sector ")]
-    different = prof.select(*[F.col(f"`{c}`") for c in cols]).distinct().count() if cols else 0
+    different = prof.select(*[F.col(f"`{c}`") for c in cols]).distinct().limit(2).count() if cols else 0
     if different < 2:
         return prof.select(
             "Reporting_Date", "Portfolio_Code", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"), "buckets"
@@ -299,7 +299,7 @@ def portfolio_style_clusters(curated: DataFrame, k: int = 4, seed: int = 7) -> D
     named = prof.toDF(*[f"s{cols.index(c)}" if c in cols else c for c in prof.columns])
     vec = VectorAssembler(inputCols=[f"s{i}" for i in range(len(cols))], outputCol="raw").transform(named)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
-    model = KMeans(k=min(k, different), seed=seed, featuresCol="features", predictionCol="cluster", maxIter=30).fit(scaled)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=30).fit(scaled)
     out = model.transform(scaled)
     centers = model.clusterCenters()
     from pyspark.ml.functions import vector_to_array
