@@ -8,30 +8,34 @@ from pyspark.sql import functions as F
 from sheetlake.io import checkpointed
 
 
-def _to_smallest(links: DataFrame, keep_smaller: bool) -> DataFrame:
-    """Point the neighbours of every node at the smallest node around it.
+def _dealt(pairs: DataFrame) -> DataFrame:
+    """Different pairs of ``node`` and ``near`` with the smallest ``near`` of each node as ``least``.
 
-    With ``keep_smaller`` a node's smaller neighbours move (and the node with
-    them), else its larger ones.
+    Pairs travel once: grouping and joining use the partitions of that one exchange.
     """
-    low, high = F.least("a", "b"), F.greatest("a", "b")
-    if keep_smaller:
-        pairs = links.select(high.alias("node"), low.alias("near"))
-    else:
-        pairs = links.select(F.col("a").alias("node"), F.col("b").alias("near")).union(
-            links.select(F.col("b").alias("node"), F.col("a").alias("near"))
-        )
-    # Dealt out once for both the minima and the join.
-    pairs = pairs.repartition("node")
-    smallest = pairs.groupBy("node").agg(F.min("near").alias("least_near")).withColumn("least", F.least("node", "least_near"))
-    moved = pairs.join(smallest, "node")
-    if keep_smaller:
-        out = moved.select(F.col("near").alias("a"), F.col("least").alias("b")).union(
-            smallest.select(F.col("node").alias("a"), F.col("least").alias("b"))
-        )
-    else:
-        out = moved.where("near > node").select(F.col("near").alias("a"), F.col("least").alias("b"))
-    return out.where("a <> b").distinct()
+    pairs = pairs.repartition("node").groupBy("node", "near").agg(F.max("moved").alias("moved"))
+    return pairs.join(pairs.groupBy("node").agg(F.min("near").alias("least")), "node")
+
+
+def _contract(links: DataFrame) -> DataFrame:
+    """One round: larger, then smaller neighbours move to the smallest node around each node.
+
+    Links have ``a`` > ``b``. No step returns more links than it takes. ``moved``
+    tells links that changed in this round.
+    """
+    both_ways = links.select(
+        F.inline(F.array(*[F.struct(F.col(x).alias("node"), F.col(y).alias("near")) for x, y in ("ab", "ba")])),
+        F.lit(False).alias("moved"),
+    )
+    larger = _dealt(both_ways).where("near > node").select(
+        F.col("near").alias("node"), F.least("node", "least").alias("near"), (F.col("least") < F.col("node")).alias("moved")
+    )
+    # A node's own link to its smallest neighbour stays; its other neighbours link there themselves.
+    return _dealt(larger).select(
+        F.when(F.col("near") == F.col("least"), F.col("node")).otherwise(F.col("near")).alias("a"),
+        F.col("least").alias("b"),
+        (F.col("moved") | (F.col("near") != F.col("least"))).alias("moved"),
+    )
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -43,14 +47,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     no node's neighbours are gathered anywhere, and the number of rounds grows
     with the logarithm of the longest chain.
     """
-    now = checkpointed(links.select("a", "b").where("a <> b").distinct())
-    mark = None
+    now = checkpointed(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while True:
-        now = checkpointed(_to_smallest(_to_smallest(now, keep_smaller=False), keep_smaller=True))
-        seen = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if seen == mark:
+        now = checkpointed(_contract(now))
+        if now.where("moved").isEmpty():
             break
-        mark = seen
-    leaves = now.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
+    leaves = now.select(F.col("a").alias("node"), F.col("b").alias("component"))
     roots = leaves.select(F.col("component").alias("node"), "component").distinct()
     return leaves.union(roots)

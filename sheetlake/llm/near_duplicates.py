@@ -182,6 +182,11 @@ def _links(asking: DataFrame, members: DataFrame, by: list[str], percent: int) -
     )
 
 
+def _joined_further(joined: DataFrame, links: DataFrame) -> DataFrame:
+    """Components of what was ``joined`` before and new ``links`` together."""
+    return connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links.select("a", "b")))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose ``width``-word shingle sets have a Jaccard index of ``percent``/100 or more.
 
@@ -228,12 +233,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     leaders = families.withColumn("turn", turn).where(F.col("turn") <= LEADERS).select("node")
     alone = members.withColumn("part", F.col("node"))
     links = checkpointed(_links(alone.join(leaders, "node", "left_semi"), alone, ["family"], percent))
+    joined = connected_components(links)
     large = families.groupBy("family").count().where(F.col("count") > LEADERS)
     if not large.isEmpty():
         crowd = checkpointed(families.join(large, "family", "left_semi"))
         before = None
         while True:
-            joined = connected_components(links)
             parts = checkpointed(crowd.join(joined, "node", "left").select("node", "family", F.coalesce("component", "node").alias("part")))
             largest = parts.groupBy("family", "part").count().groupBy("family").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
             apart = checkpointed(parts.join(largest, "family").where("part <> main").select("node", "family"))
@@ -247,7 +252,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             fresh = crowd.join(unsettled, "family", "left_semi").join(leaders, "node", "left_anti").join(linked, "node")
             fresh = checkpointed(fresh.withColumn("turn", most).where(F.col("turn") <= LEADERS).select("node"))
             there = members.join(unsettled, "family", "left_semi").join(parts.select("node", "part"), "node")
-            links = checkpointed(links.union(_links(there.join(fresh, "node", "left_semi"), there, ["family"], percent)))
+            further = checkpointed(_links(there.join(fresh, "node", "left_semi"), there, ["family"], percent))
+            joined = _joined_further(joined, further)
+            links = links.union(further)
             leaders = leaders.union(fresh)
         if n_apart:
             # Sets that share a band key meet at the smallest node with that key. Near copies
@@ -257,9 +264,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             mixed = keyed.groupBy("band", "key").agg(F.min("node").alias("meeting"), F.min("part").alias("low"), F.max("part").alias("high"))
             places = keyed.join(mixed.where("low < high"), ["band", "key"]).select("node", "part", "meeting").distinct()
             close = places.join(members.select("node", "shingles"), "node")
-            links = links.union(_links(close.join(apart, "node", "left_semi"), close, ["meeting"], percent))
-    found = connected_components(links)
-    ids = nodes.join(found, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
+            joined = _joined_further(joined, _links(close.join(apart, "node", "left_semi"), close, ["meeting"], percent))
+    ids = nodes.join(joined, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
     return signed.join(ids, "set_id", "left").select(
         "doc_id",
         "n_shingles",
