@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetlake.io import checkpointed
 from sheetlake.llm.benchmark_leaks import find_leaks
 from sheetlake.llm.line_quality import drop_poor, learn_quality
 from sheetlake.llm.mixing import mix_sources
@@ -29,7 +30,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     one stays. Rows without an id go if a text with an id is equal or alike.
     """
     found = near_duplicates(docs).where("not kept")
-    dropped = found.select(F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_text")).distinct()
+    # Read twice below, so the groups are joined back to their rows once.
+    dropped = checkpointed(found.select(F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_text")).distinct())
     text_hash = F.xxhash64(F.col("text").cast("string"))
     kept = docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (text_hash == F.col("gone_text")), "left_anti")
     repeated = kept.groupBy(F.col("doc_id").alias("id"), text_hash.alias("hash")).count().where("count > 1").select("id", "hash")
