@@ -16,6 +16,8 @@ from sheetlake.llm.shared import read, text_slices
 
 ITEMS_AT_ONCE = 20_000
 ITEMS_A_BLOCK = 4
+# Passages times blocks whose bounds are summed at once.
+BOUNDS_AT_ONCE = 1_000_000
 K1, B = 1.2, 0.75
 # The share of a question and of an answer that must be kept: two words of three find edited short answers too.
 KEPT = 2 / 3
@@ -95,20 +97,30 @@ class ItemIndex:
         at[at == len(self.terms)] = 0
         return np.where(self.terms[at] == words, at, -1)
 
-    def promising(self, terms: np.ndarray, cells: np.ndarray, n_cells: int) -> np.ndarray:
-        """(cell, block) pairs that may hold an item over the threshold.
+    def promising(self, terms: np.ndarray, cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Cells with the blocks that may hold an item over the threshold.
 
         A passage is a cell and the next one. Its bound for a block is the sum of
-        its distinct terms' highest weights there, plus ``rest``.
+        its distinct terms' highest weights there, plus ``rest``. Bounds are held for
+        a few passages at a time, so memory does not grow with the texts.
         """
         useful = (terms >= 0) & self.looked_at[terms]
         keys = cells[useful] * len(self.terms) + terms[useful]
         keys = np.unique(np.concatenate((keys, keys[keys >= len(self.terms)] - len(self.terms))))
-        passages, terms = keys // len(self.terms), keys % len(self.terms)
-        runs = self.block_postings[terms + 1] - self.block_postings[terms]
-        at = np.arange(runs.sum()) + np.repeat(self.block_postings[terms] - np.cumsum(runs) + runs, runs)
-        bounds = np.bincount(np.repeat(passages, runs) * self.blocks + self.block[at], self.highest[at], n_cells * self.blocks)
-        return np.argwhere(bounds.reshape(-1, self.blocks) + self.rest >= self.threshold - 1e-9)
+        all_passages, all_terms = keys // len(self.terms), keys % len(self.terms)
+        several = max(BOUNDS_AT_ONCE // self.blocks, 1)
+        # Passages come in order; a passage without a useful term has no bound to reach.
+        firsts = np.arange(0, int(all_passages[-1]) + 1 if len(keys) else 0, several)
+        for first, begin, end in zip(firsts, *np.searchsorted(all_passages, (firsts, firsts + several))):
+            passages, terms = all_passages[begin:end] - first, all_terms[begin:end]
+            runs = self.block_postings[terms + 1] - self.block_postings[terms]
+            at = np.arange(runs.sum()) + np.repeat(self.block_postings[terms] - np.cumsum(runs) + runs, runs)
+            bounds = np.bincount(
+                np.repeat(passages, runs) * self.blocks + self.block[at], self.highest[at], several * self.blocks
+            ).reshape(-1, self.blocks)
+            high = bounds + self.rest >= self.threshold - 1e-9
+            for passage in np.flatnonzero(high.any(axis=1)):
+                yield int(first + passage), np.flatnonzero(high[passage])
 
     def search(self, terms: np.ndarray, blocks: np.ndarray) -> list[tuple[int, float]]:
         """All items of ``blocks`` that a passage's distinct terms score over the threshold, by WAND.
@@ -157,14 +169,13 @@ class ItemIndex:
         owner = np.repeat(np.arange(len(texts)), counts)
         cells = first_cell[owner] + (np.arange(len(words)) - starts[owner]) // self.longest
         terms = self.look_up(words)
-        hits = self.promising(terms, cells, int(cells_of.sum()))
         best: dict[tuple[int, int], tuple[float, float, float]] = {}
-        for cell in np.unique(hits[:, 0]):
+        for cell, blocks in self.promising(terms, cells):
             text = int(np.searchsorted(first_cell, cell, "right")) - 1
             begin = starts[text] + (cell - first_cell[text]) * self.longest
             end = min(begin + 2 * self.longest, starts[text] + counts[text])
             own = np.unique(terms[begin:end])
-            scored = self.search(own[own >= 0], hits[hits[:, 0] == cell, 1])
+            scored = self.search(own[own >= 0], blocks)
             for item, score in scored:
                 shares = [_kept(part, words[begin:end]) for part in self.parts[item]]
                 if min(shares) >= KEPT - 1e-9:
