@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ WEAK = r"""(?i:password|passwd|secret|token|pwd|pass|pin|auth|cred(?:ential)?s?|
 STRONG = r"""^(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{12,}$|[:=]\x20*["']?AKIA[A-Z0-9]{14,}$"""
 ENDPOINT = r"""(?i:https?|ftp|ssh|jdbc|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[^\s"'<>]{4,}|(?i:host|server|endpoint)["']?\x20*[:=]\x20*["']?[A-Za-z0-9.-]{4,}"""
 REACH = 200
+FOLDED = 128
 
 _SPANS = "array<struct<start:bigint,end:bigint,kind:string>>"
 
@@ -26,7 +29,8 @@ def _found(text: Column, pattern: str, kind: str, group: int = 0, least: int = 0
 
     Those whose ``group`` is shorter than ``least``, or in which ``but`` is found,
     are dropped afterwards, so they still use up their text. Positions are the summed lengths of the
-    matches and of the pieces between them.
+    matches and of the pieces between them. A fold copies what it has gathered at every step, so the
+    matches are folded ``FOLDED`` at a time and each slice is then moved to where it begins.
     """
     pieces = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match")
@@ -43,8 +47,30 @@ def _found(text: Column, pattern: str, kind: str, group: int = 0, least: int = 0
         spans = F.when(wanted, F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"])
         return F.struct(end.alias("at"), spans.alias("spans"))
 
-    all_spans = F.aggregate(pieces, start, step, lambda seen: seen["spans"])
-    return F.when(text.rlike(pattern), all_spans).otherwise(F.array().cast(_SPANS))
+    def folded(pieces: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(pieces), F.lit(FOLDED))
+        return F.transform(firsts, lambda first: F.aggregate(F.slice(pieces, first, F.lit(FOLDED)), start, step))
+
+    def moved(slices: Column) -> Column:
+        begins = F.aggregate(
+            slices,
+            F.array(F.lit(0).cast("bigint")),
+            lambda seen, part: F.concat(seen, F.array(F.element_at(seen, -1) + part["at"])),
+        )
+        return _with(begins, lambda begins: F.flatten(F.transform(slices, lambda part, n: _shifted(part["spans"], begins[n]))))
+
+    return F.when(text.rlike(pattern), _with(_with(pieces, folded), moved)).otherwise(F.array().cast(_SPANS))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _shifted(spans: Column, by: Column) -> Column:
+    return F.transform(
+        spans, lambda s: F.struct((s["start"] + by).alias("start"), (s["end"] + by).alias("end"), s["kind"].alias("kind"))
+    )
 
 
 def _joined(spans: Column) -> Column:
