@@ -8,7 +8,7 @@ field that fails its type; empty fields are NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -69,3 +69,15 @@ def good_trips(parsed: DataFrame) -> DataFrame:
 def rejected_trips(parsed: DataFrame) -> DataFrame:
     """Malformed lines with their path and line number."""
     return parsed.filter(F.col("malformed")).select("path", "line_no", "line")
+
+
+def write_trips(parsed: DataFrame, dest: str) -> None:
+    """Write good and malformed lines in one pass, each in a partition; only malformed ones keep their text."""
+    line = F.when(F.col("malformed"), F.col("line"))
+    parsed.withColumn("line", line).write.mode("overwrite").partitionBy("malformed").parquet(dest)
+
+
+def read_trips(spark: SparkSession, dest: str) -> DataFrame:
+    """Lines that ``write_trips`` has written, for ``good_trips`` and ``rejected_trips``."""
+    fields = ", ".join(f"{name} {kind}" for name, kind in TRIP_FIELDS)
+    return spark.read.schema(f"path string, line_no long, line string, {fields}, malformed boolean").parquet(dest)

@@ -63,10 +63,10 @@ def path_parts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def trip_csv_to_parquet(spark: SparkSession, tables: str, dest: str | None = None) -> DataFrame:
-    """Type trip lines, write good rows and rejects as Parquet, return the good rows read back."""
+    """Type trip lines and write them as Parquet in one pass; returns the good rows read back.
+
+    Rejected lines lie beside the good rows, in the partition ``malformed=true``.
+    """
     dest = dest or work_dir(spark, "trips")
-    parsed = T.parse_trip_lines(read_table(spark, tables, "trip_csv_lines")).cache()
-    T.good_trips(parsed).write.mode("overwrite").parquet(f"{dest}/trips")
-    T.rejected_trips(parsed).write.mode("overwrite").parquet(f"{dest}/rejects")
-    parsed.unpersist()
-    return spark.read.schema(T.good_trips(parsed).schema).parquet(f"{dest}/trips")
+    T.write_trips(T.parse_trip_lines(read_table(spark, tables, "trip_csv_lines")), dest)
+    return T.good_trips(T.read_trips(spark, dest))

@@ -1,10 +1,10 @@
 """Streaming views over object-store listings and the processed ledger.
 
 Both are keyed aggregations whose state holds one entry per key (a channel
-and delivery name, or a delivery path). Results are written in complete
-mode through ``foreachBatch`` with overwrite, so each batch leaves the full,
-current answer and a replayed batch rewrites the same content. Rows arriving
-late or in any order simply update their key.
+and delivery name, or a delivery path). Each batch writes only the keys it
+changed, with their new values, to a folder of its own that a replay overwrites;
+``current_entries`` reads the newest value of every key. Rows arriving late or in
+any order simply update their key.
 """
 
 from __future__ import annotations
@@ -38,14 +38,18 @@ def ledger_dedup(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _overwrite(df: DataFrame, out_uri: str) -> None:
-    df.write.mode("overwrite").parquet(out_uri)
+def current_entries(spark: SparkSession, out_uri: str, *key: str) -> DataFrame:
+    """The newest value of every key that a stream has written to ``out_uri``."""
+    changes = spark.read.parquet(out_uri)
+    values = [c for c in changes.columns if c not in (*key, "stream_batch")]
+    newest = F.max_by(F.struct(*values), "stream_batch").alias("newest")
+    return changes.groupBy(*key).agg(newest).select(*key, "newest.*")
 
 
 def _start(result: DataFrame, out_uri: str, checkpoint: str) -> StreamingQuery:
     return (
-        result.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, bid: _overwrite(df, out_uri))
+        result.writeStream.outputMode("update")
+        .foreachBatch(lambda df, bid: df.write.mode("overwrite").parquet(f"{out_uri}/stream_batch={bid}"))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

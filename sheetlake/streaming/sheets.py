@@ -3,117 +3,112 @@
 Rows of one sheet may arrive in any order and across micro-batches. Each
 row carries ``rows_in_sheet``, the number of rows its decoder emitted for
 the sheet, so completeness is known without waiting for the end of input.
-A stateful operator (``applyInPandasWithState``) keyed by sheet buffers a
-sheet's rows until all have arrived and then releases the whole sheet; the
-buffer is bounded by one sheet (the spreadsheet row limit). Released sheets
-are curated in ``foreachBatch`` with the batch curation plan, so footer
-trimming and metadata see every row of the sheet, and written to a folder
-keyed by batch id with overwrite semantics, which makes replays idempotent.
+
+Every micro-batch is written to a staging folder once, and a small table beside
+it counts how many rows of each open sheet have arrived, and in which batches.
+When a sheet's count is full, its rows are read back from those batches alone and
+curated with the batch curation plan, so footer trimming and metadata see every
+row of the sheet. No sheet is ever held in one task's memory.
+
+All folders are keyed by batch id and overwritten as a whole, so a batch that
+runs again after a failure leaves the same content.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from sheetlake.layout import SHEET_ROWS_SCHEMA
 from sheetlake.operators.curate import CURATED_COLUMNS, curate_attribution
 
 SHEET_STREAM_SCHEMA = StructType(SHEET_ROWS_SCHEMA.fields + [StructField("rows_in_sheet", LongType())])
+STAGED_SCHEMA = StructType(SHEET_STREAM_SCHEMA.fields + [StructField("batch_id", LongType())])
 
-SHEET_BUFFER_SCHEMA = StructType(
+SHEET_KEY = ("source_path", "sheet_index")
+
+SHEET_COUNTS_SCHEMA = StructType(
     [
+        StructField("source_path", StringType()),
+        StructField("sheet_index", IntegerType()),
         StructField("expected", LongType()),
-        StructField("sheet_name", StringType()),
-        StructField("row_nums", ArrayType(IntegerType())),
-        StructField("cells_json", ArrayType(StringType())),
+        StructField("arrived", LongType()),
+        StructField("batches", ArrayType(LongType())),
     ]
 )
 
 
-def _cells_list(value) -> list | None:
-    if value is None:
-        return None
-    return [None if x is None else str(x) for x in list(value)]
-
-
-def release_complete_sheets(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Buffer one sheet's rows; emit them all once ``rows_in_sheet`` rows have arrived."""
-    if state.exists:
-        expected, name, row_nums, cells_json = state.get
-        row_nums, cells_json = list(row_nums), list(cells_json)
-    else:
-        expected, name, row_nums, cells_json = None, None, [], []
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        expected = int(pdf["rows_in_sheet"].iloc[0])
-        name = pdf["sheet_name"].iloc[0]
-        row_nums.extend(int(x) for x in pdf["row_num"].tolist())
-        cells_json.extend(json.dumps(_cells_list(c)) for c in pdf["cells"].tolist())
-    if expected is not None and len(row_nums) >= expected:
-        state.remove()
-        yield pd.DataFrame(
-            {
-                "source_path": [key[0]] * len(row_nums),
-                "sheet_index": [int(key[1])] * len(row_nums),
-                "sheet_name": [name] * len(row_nums),
-                "row_num": row_nums,
-                "cells": [json.loads(c) for c in cells_json],
-            }
+def count_arrivals(rows: DataFrame, batch_id: int, still_open: DataFrame | None = None) -> DataFrame:
+    """Rows expected and arrived per sheet, with the batches that hold them.
+
+    ``still_open`` is the result for the batch before; its complete sheets are left
+    out, so the table never holds more than the open sheets and those of one batch.
+    """
+    counts = rows.groupBy(*SHEET_KEY).agg(
+        F.max("rows_in_sheet").alias("expected"), F.count(F.lit(1)).alias("arrived")
+    ).withColumn("batches", F.array(F.lit(batch_id).cast("long")))
+    if still_open is None:
+        return counts
+    return (
+        counts.unionByName(still_open.where("arrived < expected"))
+        .groupBy(*SHEET_KEY)
+        .agg(
+            F.max("expected").alias("expected"),
+            F.sum("arrived").alias("arrived"),
+            F.flatten(F.collect_list("batches")).alias("batches"),
         )
-    else:
-        state.update((expected, name, row_nums, cells_json))
-
-
-def complete_sheets(stream: DataFrame) -> DataFrame:
-    """Whole sheets, each released once all of its rows have arrived."""
-    return stream.groupBy("source_path", "sheet_index").applyInPandasWithState(
-        release_complete_sheets,
-        SHEET_ROWS_SCHEMA,
-        SHEET_BUFFER_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
     )
 
 
-def curate_released(batch: DataFrame, batch_id: int, out_uri: str) -> None:
-    """Curate one batch of released sheets into the batch's output folder."""
-    curated = curate_attribution(batch).select(*CURATED_COLUMNS)
-    (
-        curated.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(out_uri)
+def complete_sheets(staged: DataFrame, counts: DataFrame) -> DataFrame:
+    """Staged rows of the sheets whose rows have all arrived, read from their own batches."""
+    full = counts.where("arrived >= expected").select(
+        F.col("source_path").alias("full_path"), F.col("sheet_index").alias("full_index"), F.explode("batches").alias("full_batch")
     )
+    wanted = (
+        (F.col("batch_id") == F.col("full_batch"))
+        & F.col("source_path").eqNullSafe(F.col("full_path"))
+        & F.col("sheet_index").eqNullSafe(F.col("full_index"))
+    )
+    return staged.join(full, wanted, "left_semi").select(*SHEET_ROWS_SCHEMA.names)
+
+
+def curate_batch(batch: DataFrame, batch_id: int, staging_uri: str, out_uri: str) -> None:
+    """Stage one batch of rows and curate the sheets that it completes."""
+    spark = batch.sparkSession
+    rows_uri, counts_uri = f"{staging_uri}/rows", f"{staging_uri}/sheets"
+    batch.write.mode("overwrite").parquet(f"{rows_uri}/batch_id={batch_id}")
+
+    counts = spark.read.schema(SHEET_COUNTS_SCHEMA)
+    before = counts.parquet(f"{counts_uri}/batch_id={batch_id - 1}") if batch_id else None
+    arrived = spark.read.schema(SHEET_STREAM_SCHEMA).parquet(f"{rows_uri}/batch_id={batch_id}")
+    count_arrivals(arrived, batch_id, before).write.mode("overwrite").parquet(f"{counts_uri}/batch_id={batch_id}")
+
+    staged = spark.read.schema(STAGED_SCHEMA).parquet(rows_uri)
+    released = complete_sheets(staged, counts.parquet(f"{counts_uri}/batch_id={batch_id}"))
+    curate_attribution(released).select(*CURATED_COLUMNS).write.mode("overwrite").parquet(f"{out_uri}/batch_id={batch_id}")
 
 
 def start_sheet_stream(
     spark: SparkSession,
     source: str,
+    staging_uri: str,
     out_uri: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Stream decoded sheet rows (Parquet files under ``source``) into the curated table."""
+    """Stream decoded sheet rows (Parquet files under ``source``) into the curated table.
+
+    ``staging_uri`` belongs to ``checkpoint``: both are kept, or started anew, together.
+    """
     reader = spark.readStream.schema(SHEET_STREAM_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
     return (
-        complete_sheets(stream)
-        .writeStream.outputMode("append")
-        .foreachBatch(lambda df, bid: curate_released(df, bid, out_uri))
+        reader.parquet(source)
+        .writeStream.foreachBatch(lambda df, bid: curate_batch(df, bid, staging_uri, out_uri))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

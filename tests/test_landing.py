@@ -90,7 +90,7 @@ def test_path_parts(spark):
     }
 
 
-def test_trip_lines(spark):
+def test_trip_lines(spark, tmp_path):
     header = "vendor_id,pickup_at,dropoff_at,passenger_count,trip_distance,pu_zone,do_zone,payment_type,fare_amount,tip_amount,total_amount"
     lines = [
         ("f.csv", 1, header),
@@ -104,3 +104,7 @@ def test_trip_lines(spark):
     good = T.good_trips(parsed).collect()
     assert [(r.line_no, r.passenger_count, r.total_amount) for r in good] == [(2, None, 10.5)]
     assert sorted(r.line_no for r in T.rejected_trips(parsed).collect()) == [3, 4, 5, 6]
+    T.write_trips(parsed, str(tmp_path))
+    written = T.read_trips(spark, str(tmp_path))
+    assert sorted(T.good_trips(written).collect()) == sorted(good)
+    assert sorted(T.rejected_trips(written).collect()) == sorted(T.rejected_trips(parsed).collect())

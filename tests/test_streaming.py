@@ -31,12 +31,12 @@ def test_sheet_stream_equals_batch_across_restart(spark, tmp_path):
     rows = rows.unionByName(sheets[0])  # a copied workbook: its rows arrive twice
     rows = rows.withColumn("rows_in_sheet", F.count(F.lit(1)).over(Window.partitionBy("source_path", "sheet_index")))
     parts = rows.randomSplit([1.0, 1.0, 1.0], seed=3)
-    src, out, ckpt = (str(tmp_path / p) for p in ("src", "out", "ckpt"))
+    src, staging, out, ckpt = (str(tmp_path / p) for p in ("src", "staging", "out", "ckpt"))
     for p in parts[:2]:
         p.write.mode("append").parquet(src)
-    _run(SS.start_sheet_stream(spark, src, out, ckpt))
+    _run(SS.start_sheet_stream(spark, src, staging, out, ckpt))
     parts[2].write.mode("append").parquet(src)
-    _run(SS.start_sheet_stream(spark, src, out, ckpt))
+    _run(SS.start_sheet_stream(spark, src, staging, out, ckpt))
     got = SS.read_curated_stream_output(spark, out).collect()
     want = curate_attribution(rows.drop("rows_in_sheet")).collect()
     cols = ["source_path", "sheet_index", "row_num", "Unique_id", "Active_weight"]
@@ -44,6 +44,33 @@ def test_sheet_stream_equals_batch_across_restart(spark, tmp_path):
     assert _bag(got, cols) == _bag(want, cols)
 
 
+def test_sheet_waits_for_its_last_row_and_a_batch_can_run_again(spark, tmp_path):
+    rows = frame(spark, golden_rows(), path="d.zip!/Active_Attribution/P.xlsx").withColumn("rows_in_sheet", F.lit(len(golden_rows())).cast("long"))
+    first, last = rows.where("row_num % 2 = 0"), rows.where("row_num % 2 = 1")
+    staging, out = str(tmp_path / "staging"), str(tmp_path / "out")
+    SS.curate_batch(first, 0, staging, out)
+    assert SS.read_curated_stream_output(spark, out).count() == 0
+    for _ in range(2):  # the second run stands for a batch that is replayed after a failure
+        SS.curate_batch(last, 1, staging, out)
+    SS.curate_batch(rows.limit(0), 2, staging, out)
+    cols = ["row_num", "Unique_id", "Active_weight"]
+    want = _bag(curate_attribution(rows.drop("rows_in_sheet")).collect(), cols)
+    assert want and _bag(SS.read_curated_stream_output(spark, out).collect(), cols) == want
+
+
+def test_ledger_stream_writes_only_changed_paths(spark, tmp_path):
+    t = dt.datetime(2021, 1, 1)
+    src, out, ckpt = (str(tmp_path / p) for p in ("src", "out", "ckpt"))
+    land = lambda *entries: spark.createDataFrame(entries, LEDGER_SCHEMA).write.mode("append").parquet(src)
+    land(("a.zip", "x/a.zip", 5, t), ("b.zip", "x/b.zip", 5, t))
+    _run(SL.start_ledger_dedup(spark, src, out, ckpt))
+    land(("b.zip", "x/b.zip", 2, t - dt.timedelta(days=1)))
+    _run(SL.start_ledger_dedup(spark, src, out, ckpt))
+    changed = spark.read.parquet(out).where("stream_batch = 1").collect()
+    assert [(r.path, r.batch_id) for r in changed] == [("x/b.zip", 2)]
+    assert {r.path: r.batch_id for r in SL.current_entries(spark, out, "path").collect()} == {"x/a.zip": 5, "x/b.zip": 2}
+
+
 def test_ledger_stream_keeps_earliest_record(spark, tmp_path):
     t = dt.datetime(2021, 1, 1)
     entries = [
@@ -57,7 +84,7 @@ def test_ledger_stream_keeps_earliest_record(spark, tmp_path):
     for e in reversed(entries):
         spark.createDataFrame([e], LEDGER_SCHEMA).write.mode("append").parquet(src)
     _run(SL.start_ledger_dedup(spark, src, out, ckpt))
-    got = {r.path: (r.batch_id, r.recorded_at) for r in spark.read.parquet(out).collect()}
+    got = {r.path: (r.batch_id, r.recorded_at) for r in SL.current_entries(spark, out, "path").collect()}
     assert got == {"x/a.zip": (3, t + dt.timedelta(days=1)), "x/b.zip": (7, t)}
 
 
@@ -74,7 +101,7 @@ def test_landing_watch_stream_matches_batch(spark, tmp_path):
     for r in rows[2:] + rows[:2]:
         spark.createDataFrame([r], LANDED_FILES_SCHEMA).write.mode("append").parquet(src)
     _run(SL.start_landing_watch(spark, src, out, ckpt))
-    got = [tuple(r) for r in spark.read.parquet(out).collect()]
+    got = [tuple(r) for r in SL.current_entries(spark, out, "channel", "name").collect()]
     assert got == [("landing/c/b01", "30_01_2021.zip", t, "landing/c/b01/Input/corrections/30_01_2021.zip", 2)]
 
 
