@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheetlake.io import checkpointed
 from sheetlake.layout import SUM_TYPE
 from sheetlake.operators.analytics import gics_holdings
 
@@ -80,3 +81,61 @@ def esg_profile(curated: DataFrame) -> DataFrame:
             F.col("gics_sector.weight").alias("portfolio_weight"),
         )
     )
+
+
+def bucket_migration(curated: DataFrame) -> DataFrame:
+    """How holdings moved between the buckets of each breakdown from one report date to the next.
+
+    A portfolio's workbook is compared, breakdown by breakdown, with its own date
+    before; the first date gives no rows. One row per pair of buckets: a null
+    ``from_bucket`` means bought, a null ``to_bucket`` sold, equal ones unchanged.
+    If several deliveries hold a report, the greatest source path counts. A security
+    listed twice has the bucket of its first row and the weight of all its rows.
+
+    Every holding stands for itself on its own date and on the next one, so both
+    sides of a comparison meet in a grouping and the holdings are never joined with
+    themselves.
+    """
+    report = ["Portfolio_Code", "workbook", "Reporting_Date"]
+    breakdown = ["Portfolio_Code", "workbook", "dimension"]
+    bucket = F.trim("Filter_Level_2")
+    body = (
+        curated.where((F.col("Level") == 4) & (F.col("time_lens") == "MTD") & F.col("CUSIP").isNotNull() & (bucket != ""))
+        .select(
+            "source_path", "sheet_index", "row_num", "Portfolio_Code", F.substring_index("source_path", "/", -1).alias("workbook"),
+            "dimension", "Reporting_Date", "CUSIP", bucket.alias("bucket"), "Portfolio_weight",
+        )
+        .distinct()
+    )
+    by_source = body.groupBy(*breakdown, "Reporting_Date", "CUSIP", "source_path").agg(
+        F.min_by("bucket", F.struct("sheet_index", "row_num")).alias("bucket"), F.sum("Portfolio_weight").cast(SUM_TYPE).alias("weight")
+    )
+    latest = by_source.groupBy(*report).agg(F.max("source_path").alias("source_path"))
+    held = checkpointed(by_source.join(latest, [*report, "source_path"], "left_semi"))
+
+    in_order = Window.partitionBy(*breakdown).orderBy("Reporting_Date")
+    dates = held.select(*breakdown, "Reporting_Date").distinct().withColumns(
+        {"before": F.lag("Reporting_Date").over(in_order), "after": F.lead("Reporting_Date").over(in_order)}
+    )
+    own = F.struct("bucket", "weight")
+    none = F.lit(None).cast("struct<bucket:string,weight:decimal(38,10)>")
+    sides = F.array(
+        F.struct(F.col("Reporting_Date").alias("date"), F.col("before").alias("prev_date"), none.alias("old"), own.alias("new")),
+        F.struct(F.col("after").alias("date"), F.col("Reporting_Date").alias("prev_date"), own.alias("old"), none.alias("new")),
+    )
+    moves = (
+        held.join(dates, [*breakdown, "Reporting_Date"])
+        .select(*breakdown, "CUSIP", F.explode(sides).alias("side"))
+        .select(*breakdown, "CUSIP", "side.*")
+        .where("date IS NOT NULL AND prev_date IS NOT NULL")
+        .groupBy(*breakdown, "date", "prev_date", "CUSIP")
+        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    )
+    return moves.groupBy(
+        *breakdown, F.col("date").alias("Reporting_Date"), F.col("old.bucket").alias("from_bucket"),
+        F.col("new.bucket").alias("to_bucket"), "prev_date",
+    ).agg(
+        F.count(F.lit(1)).alias("securities"),
+        F.sum("old.weight").cast(SUM_TYPE).alias("from_weight"),
+        F.sum("new.weight").cast(SUM_TYPE).alias("to_weight"),
+    )

@@ -273,6 +273,11 @@ def holding_esg_profile(spark: SparkSession, tables: str) -> DataFrame:
     return H.esg_profile(curated(spark, tables))
 
 
+def bucket_migration(spark: SparkSession, tables: str) -> DataFrame:
+    """Holdings re-rated, bought, sold and unchanged between report dates, per breakdown."""
+    return H.bucket_migration(curated(spark, tables))
+
+
 def portfolio_trailing_performance(spark: SparkSession, tables: str) -> DataFrame:
     """Twelve-month return and tracking error of every portfolio, at each report date."""
     return PF.trailing_performance(PF.return_entries(read_sheet_rows(spark, tables)))

@@ -56,6 +56,27 @@ def test_holding_periods_with_a_gap_a_reentry_and_a_skipped_month(spark):
     }
 
 
+def test_bucket_migration_of_bought_sold_and_rerated_holdings(spark):
+    def held(month, cusip, bucket, weight, n=8, path="b.zip!/W.xlsx"):
+        return (path, 0, n, "P", day(month), "MTD", "Controversy Sco", 4, cusip, bucket, weight and Decimal(weight))
+
+    rows = [
+        held(1, "STAYS", "Low", "1"), held(1, "MOVES", " Low ", "2", 9), held(1, "SOLD", "High", None, 10),
+        held(1, "GONE", "High", "9", path="a.zip!/W.xlsx"),  # an older delivery of the same report
+        # Nothing in month 2. One row is repeated, one security listed twice.
+        held(3, "STAYS", "Low", "3"), held(3, "STAYS", "Low", "3"), held(3, "MOVES", "High", "4", 9), held(3, "MOVES", "Low", "0.5", 12),
+        held(3, "BOUGHT", "High", "5", 10), held(3, "BLANK", " ", "7", 11), held(3, None, "High", "7", 13),
+    ]
+    found = H.bucket_migration(spark.createDataFrame(rows, CURATED)).collect()
+    assert {(r.Reporting_Date, r.prev_date, r.workbook) for r in found} == {(day(3), day(1), "W.xlsx")}
+    assert {(r.from_bucket, r.to_bucket): (r.securities, r.from_weight, r.to_weight) for r in found} == {
+        ("Low", "Low"): (1, 1, 3),
+        ("Low", "High"): (1, 2, Decimal("4.5")),
+        ("High", None): (1, None, None),
+        (None, "High"): (1, None, 5),
+    }
+
+
 def test_profile_of_a_holding_listed_twice(spark):
     def listed(dimension, sheet, n, bucket, weight="1", lens="MTD", cusip="X"):
         return ("w.xlsx", sheet, n, "P", day(1), lens, dimension, 4, cusip, bucket, Decimal(weight))
