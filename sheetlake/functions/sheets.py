@@ -16,9 +16,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed_name(name: Column | str) -> Column:
+    """A sheet name without white space at either end, tabs and line ends included."""
+    return F.trim(_col(name), F.lit(" \t\r\n"))
+
+
 def time_lens_by_suffix(name: Column | str) -> Column:
     """MTD without a '(n)' suffix, QTD for '(1)', YTD for '(2)', NULL for others."""
-    trimmed = F.trim(_col(name))
+    trimmed = trimmed_name(name)
     digits = F.regexp_extract(trimmed, SUFFIX_PATTERN, 1)
     return (
         F.when(digits == "", F.lit("MTD"))
@@ -39,7 +44,7 @@ def time_lens_by_substring(name: Column | str) -> Column:
 
 def sheet_dimension(name: Column | str, prefix: str = SHEET_PREFIX) -> Column:
     """The sheet name without its lens suffix and report prefix, trimmed."""
-    base = F.trim(F.regexp_replace(F.trim(_col(name)), SUFFIX_PATTERN, ""))
+    base = F.trim(F.regexp_replace(trimmed_name(name), SUFFIX_PATTERN, ""))
     return F.when(
         base.startswith(prefix), F.trim(F.substring(base, len(prefix) + 1, 1 << 20))
     ).otherwise(base)
@@ -56,7 +61,7 @@ def report_sheet_pattern(
 def is_report_sheet(name: Column | str, dimensions: tuple[str, ...] = DIMENSIONS) -> Column:
     """True when the trimmed name is a report sheet name."""
     return F.coalesce(
-        F.trim(_col(name)).rlike(report_sheet_pattern(dimensions)), F.lit(False)
+        trimmed_name(name).rlike(report_sheet_pattern(dimensions)), F.lit(False)
     )
 
 

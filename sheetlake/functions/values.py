@@ -94,8 +94,9 @@ def bounded_measure(
 
 
 def level_value(c: Column | str) -> Column:
-    """Column E as an int when it holds an integral number ('3', '3.0'), else NULL."""
-    d = measure_double(c)
+    """Column E as an int when it holds an integral number ('3', '3.0'; not '1,3'), else NULL."""
+    txt = F.trim(_col(c))
+    d = F.when(F.translate(txt, NUMBER_CHARS, "") == "", txt.try_cast("double"))
     integral = (d == F.floor(d)) & (F.abs(d) < F.lit(2147483648.0))
     return F.when(integral, d.cast("int"))
 

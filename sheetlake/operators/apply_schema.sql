@@ -1,8 +1,8 @@
 -- Cells named by position, Level and measures typed.
 WITH t AS (
     SELECT *,
-           CASE WHEN regexp_full_match(replace(trim(cells[5], ' '), ',', ''), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
-                THEN TRY_CAST(replace(trim(cells[5], ' '), ',', '') AS DOUBLE) END AS level_d,
+           CASE WHEN regexp_full_match(trim(cells[5], ' '), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                THEN TRY_CAST(trim(cells[5], ' ') AS DOUBLE) END AS level_d,
            [CASE WHEN regexp_full_match(t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(t AS DECIMAL(28,10)) END
             FOR t IN [replace(trim(cells[i], ' '), ',', '') FOR i IN range(7, 18)]] AS m
     FROM sheet_rows

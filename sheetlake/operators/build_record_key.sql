@@ -1,7 +1,7 @@
 -- Record key of every row: code_DATE_lens_F1[_F2] when eligible.
 WITH r AS (
     SELECT r.source_path, r.sheet_index, r.row_num, r.cells, s.code, s.rdate,
-           regexp_extract(trim(r.sheet_name, ' '), '\(([0-9]+)\)$', 1) AS suffix,
+           regexp_extract(trim(r.sheet_name, E' \t\r\n'), '\(([0-9]+)\)$', 1) AS suffix,
            coalesce(nullif(r.cells[2], ''), r.cells[3]) AS x
     FROM sheet_rows r JOIN ({{sheet_info}}) s ON r.source_path = s.source_path AND r.sheet_index = s.sheet_index
 ),

@@ -4,7 +4,7 @@
 WITH kept AS ({{kept_body_rows}}),
 typed AS (
     SELECT *,
-           regexp_extract(trim(sheet_name, ' '), '\(([0-9]+)\)$', 1) AS suffix,
+           regexp_extract(trim(sheet_name, E' \t\r\n'), '\(([0-9]+)\)$', 1) AS suffix,
            coalesce(nullif(cells[2], ''), cells[3]) AS key_x,
            [CASE WHEN t IS NULL OR NOT regexp_full_match(t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN NULL
                  WHEN TRY_CAST(t AS DOUBLE) < -1 OR TRY_CAST(t AS DOUBLE) > 1000000 THEN CAST(0 AS DECIMAL(28,10))
@@ -14,7 +14,7 @@ typed AS (
 ),
 lensed AS (
     SELECT *, CASE WHEN suffix = '' THEN 'MTD' WHEN suffix = '1' THEN 'QTD' WHEN suffix = '2' THEN 'YTD' END AS lens,
-           trim(regexp_replace(trim(sheet_name, ' '), '\(([0-9]+)\)$', ''), ' ') AS base_name
+           trim(regexp_replace(trim(sheet_name, E' \t\r\n'), '\(([0-9]+)\)$', ''), ' ') AS base_name
     FROM typed
 )
 SELECT source_path, sheet_index, sheet_name, row_num,

@@ -4,7 +4,7 @@ SELECT source_path, sheet_index, sheet_name,
        CASE WHEN starts_with(base_name, 'ESG Active-') THEN trim(substr(base_name, 12), ' ') ELSE base_name END AS dimension
 FROM (
     SELECT DISTINCT source_path, sheet_index, sheet_name,
-           regexp_extract(trim(sheet_name, ' '), '\(([0-9]+)\)$', 1) AS suffix,
-           trim(regexp_replace(trim(sheet_name, ' '), '\(([0-9]+)\)$', ''), ' ') AS base_name
+           regexp_extract(trim(sheet_name, E' \t\r\n'), '\(([0-9]+)\)$', 1) AS suffix,
+           trim(regexp_replace(trim(sheet_name, E' \t\r\n'), '\(([0-9]+)\)$', ''), ' ') AS base_name
     FROM sheet_rows
 )

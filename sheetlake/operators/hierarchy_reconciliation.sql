@@ -6,8 +6,8 @@ WITH u AS (
 ),
 l AS (
     SELECT source_path, sheet_index, row_num,
-           CASE WHEN regexp_full_match(replace(trim(cells[5], ' '), ',', ''), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
-                THEN TRY_CAST(replace(trim(cells[5], ' '), ',', '') AS DOUBLE) END AS lv,
+           CASE WHEN regexp_full_match(trim(cells[5], ' '), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                THEN TRY_CAST(trim(cells[5], ' ') AS DOUBLE) END AS lv,
            CASE WHEN regexp_full_match(replace(trim(cells[7], ' '), ',', ''), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
                 THEN TRY_CAST(replace(trim(cells[7], ' '), ',', '') AS DECIMAL(28,10)) END AS pw
     FROM u

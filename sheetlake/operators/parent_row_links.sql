@@ -3,8 +3,8 @@ WITH RECURSIVE r AS (SELECT *, max(row_num) OVER (PARTITION BY source_path, shee
 b AS (
     SELECT DISTINCT source_path, sheet_index, row_num, CAST(lv AS INTEGER) AS level
     FROM (
-        SELECT *, CASE WHEN regexp_full_match(replace(trim(cells[5], ' '), ',', ''), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
-                       THEN TRY_CAST(replace(trim(cells[5], ' '), ',', '') AS DOUBLE) END AS lv
+        SELECT *, CASE WHEN regexp_full_match(trim(cells[5], ' '), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                       THEN TRY_CAST(trim(cells[5], ' ') AS DOUBLE) END AS lv
         FROM r WHERE row_num >= 8 AND row_num <= last_row - 4
     )
     WHERE lv = floor(lv) AND abs(lv) < 2147483648

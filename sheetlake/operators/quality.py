@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from sheetlake.functions import values as V
+from sheetlake.functions.sheets import trimmed_name
 from sheetlake.layout import CELL_COLUMNS, DEFAULT_LAYOUT, HEADER_MARKER, MEASURES, SUM_TYPE, ReportLayout
 from sheetlake.operators.curate import kept_body_rows, usable_sheet_rows
 from sheetlake.operators.rows import SHEET_KEY, cell, sheet_window
@@ -56,7 +57,7 @@ def workbook_completeness(sheet_rows: DataFrame, expected: tuple[str, ...] = REP
     workbook bounds (a spreadsheet has a limited number of sheets).
     """
     want = F.array(*[F.lit(n.strip()) for n in sorted({n.strip() for n in expected})])
-    found = sheet_rows.groupBy("source_path").agg(F.collect_set(F.trim("sheet_name")).alias("_found"))
+    found = sheet_rows.groupBy("source_path").agg(F.collect_set(trimmed_name("sheet_name")).alias("_found"))
     present = F.size(F.array_intersect(want, "_found"))
     extra = F.array_sort(F.array_except("_found", want))
     return found.select(

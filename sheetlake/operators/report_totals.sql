@@ -2,15 +2,15 @@
 WITH s AS ({{sheet_info}}),
 r AS (
     SELECT r.*, s.code, s.rdate, s.last_row,
-           CASE WHEN regexp_full_match(replace(trim(r.cells[5], ' '), ',', ''), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
-                THEN TRY_CAST(replace(trim(r.cells[5], ' '), ',', '') AS DOUBLE) END AS level_d
+           CASE WHEN regexp_full_match(trim(r.cells[5], ' '), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+                THEN TRY_CAST(trim(r.cells[5], ' ') AS DOUBLE) END AS level_d
     FROM sheet_rows r JOIN s ON r.source_path = s.source_path AND r.sheet_index = s.sheet_index
     WHERE s.known_sheet AND s.code IS NOT NULL AND s.rdate IS NOT NULL
 ),
 k AS (
     SELECT *,
-           regexp_extract(trim(sheet_name, ' '), '\(([0-9]+)\)$', 1) AS suffix,
-           trim(regexp_replace(trim(sheet_name, ' '), '\(([0-9]+)\)$', ''), ' ') AS base_name,
+           regexp_extract(trim(sheet_name, E' \t\r\n'), '\(([0-9]+)\)$', 1) AS suffix,
+           trim(regexp_replace(trim(sheet_name, E' \t\r\n'), '\(([0-9]+)\)$', ''), ' ') AS base_name,
            [CASE WHEN t IS NULL OR NOT regexp_full_match(t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN NULL
                  WHEN TRY_CAST(t AS DOUBLE) < -1 OR TRY_CAST(t AS DOUBLE) > 1000000 THEN CAST(0 AS DECIMAL(28,10))
                  ELSE TRY_CAST(t AS DECIMAL(28,10)) END

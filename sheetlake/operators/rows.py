@@ -13,6 +13,7 @@ import re
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheetlake.functions.sheets import trimmed_name
 from sheetlake.functions.values import level_value
 from sheetlake.layout import BP_MEASURES, CELL_COLUMNS, COLUMN_MAP, REPORT_SHEETS
 
@@ -61,7 +62,7 @@ def drop_trailing_rows(df: DataFrame, n: int = 4) -> DataFrame:
 def select_sheets(df: DataFrame, names: tuple[str, ...] = REPORT_SHEETS) -> DataFrame:
     """Keep rows of the listed sheets; names compare after trimming, case-sensitive."""
     trimmed = sorted({n.strip() for n in names})
-    return df.filter(F.trim("sheet_name").isin(*trimmed))
+    return df.filter(trimmed_name("sheet_name").isin(*trimmed))
 
 
 _ADDRESS = re.compile(r"^([A-Z]+)([0-9]+):([A-Z]+)([0-9]+)$")

@@ -1,6 +1,6 @@
 -- Rows of the 27 report sheets, names compared after trimming.
 SELECT source_path, sheet_index, sheet_name, row_num, cells FROM sheet_rows
-WHERE trim(sheet_name, ' ') IN (
+WHERE trim(sheet_name, E' \t\r\n') IN (
     'ESG Active-Classical GICS', 'ESG Active-Total Exposure', 'ESG Active-ESG Risk Score', 'ESG Active-Controversy Sco',
     'ESG Active-CO2 Emissions', 'ESG Active-Waste Intensity', 'ESG Active-ESG Risk Moment', 'ESG Active-NNIP Risk Indic',
     'ESG Active-Water Intensity',

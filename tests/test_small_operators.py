@@ -35,7 +35,7 @@ def test_select_range_slices_and_pads(spark):
 
 
 def test_select_sheets_trims_names(spark):
-    df = frame(spark, golden_rows(), sheet_name="  ESG Active-CO2 Emissions(1) ")
+    df = frame(spark, golden_rows(), sheet_name="  ESG Active-CO2 Emissions(1) \t")
     assert R.select_sheets(df).count() == len(golden_rows())
     assert R.select_sheets(frame(spark, golden_rows(), sheet_name="esg active-co2 emissions ")).count() == 0
 

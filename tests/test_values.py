@@ -28,8 +28,8 @@ def test_ceiling_only_rule(spark):
 
 
 def test_levels(spark):
-    got = _one(spark, V.level_value, ["1", "2", "3", "3.0", "4", "13", "30", "Level", None, "2.5", " 4 "])
-    assert got == [1, 2, 3, 3, 4, 13, 30, None, None, None, 4]
+    got = _one(spark, V.level_value, ["1", "2", "3", "3.0", "4", "13", "30", "Level", None, "2.5", " 4 ", "1,3"])
+    assert got == [1, 2, 3, 3, 4, 13, 30, None, None, None, 4, None]
 
 
 def test_report_dates(spark):
