@@ -28,7 +28,7 @@ def publish_attribution_snapshot(spark: SparkSession, tables: str, uri: str | No
     overwrite), so the result equals the first write.
     """
     uri = uri or work_dir(spark, "snapshot")
-    cur = _curated(spark, tables)
+    cur = _curated(spark, tables).persist()
     K.publish_snapshot(cur, uri)
     first = (
         cur.select(*K.SNAPSHOT_PARTITIONS)
@@ -42,6 +42,7 @@ def publish_attribution_snapshot(spark: SparkSession, tables: str, uri: str | No
         cond = [F.col(c) == pick[c] for c in K.SNAPSHOT_PARTITIONS]
         again = cur.filter(cond[0] & cond[1] & cond[2] & cond[3])
         K.publish_snapshot(again, uri)
+    cur.unpersist()
     back = K.read_partitioned(spark, uri, cur.schema, K.SNAPSHOT_PARTITIONS)
     return back.select(*ROW_KEY, "Unique_id", "Active_weight", "Year", "Month", "Day", "Portfolio_Code")
 

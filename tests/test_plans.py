@@ -2,9 +2,12 @@
 
 import re
 
+import pytest
+
 from sheetlake.io import read_sheet_rows, read_table
 from sheetlake.operators.curate import curate_attribution
 from sheetlake.operators import analytics as A
+from tests.sheets import frame, golden_rows
 
 
 def _plan(df) -> str:
@@ -40,3 +43,15 @@ def test_top_k_limit_runs_before_the_exchange(spark, data_root):
     from sheetlake.plans.attribution import curated
     plan = _plan(A.top_active_holdings(curated(spark, str(data_root / "sf0.001"))))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("report", [curate_attribution])
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, capsys, report):
+    rows = frame(spark, golden_rows())
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        report(rows).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
