@@ -50,9 +50,10 @@ def publish_attribution_snapshot(spark: SparkSession, tables: str, uri: str | No
 def append_partitioned(spark: SparkSession, tables: str, uri: str | None = None) -> DataFrame:
     """Append curated rows twice (day-first layout) and count the copies read back."""
     uri = uri or work_dir(spark, "append")
-    cur = _curated(spark, tables)
+    cur = _curated(spark, tables).persist()
     K.append_partitioned(cur, uri)
     K.append_partitioned(cur, uri)
+    cur.unpersist()
     schema = cur.withColumnRenamed("Portfolio_Code", "Portfolio_code").schema
     back = K.read_partitioned(spark, uri, schema, K.APPEND_PARTITIONS)
     return back.groupBy(*ROW_KEY).agg(
