@@ -145,18 +145,25 @@ def range_rule_impact(sheet_rows: DataFrame, layout: ReportLayout = DEFAULT_LAYO
 def active_identity_check(sheet_rows: DataFrame, tolerance: float = 0.0001, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Kept rows where Active differs from Portfolio minus Benchmark (raw values)."""
     kept = kept_body_rows(sheet_rows, layout)
+    trios = {
+        "weight": ("Portfolio_weight", "Benchmark_weight", "Active_weight"),
+        "return": ("Portfolio_return", "Benchmark_return", "Active_return"),
+    }
+    checks = F.array(
+        *[
+            F.struct(F.lit(name).alias("name"), *[cell(CELL_COLUMNS.index(c)).alias(x) for x, c in zip("pba", trio)])
+            for name, trio in trios.items()
+        ]
+    )
 
-    def broken(p, b, a):
-        vp, vb, va = (V.measure_decimal(cell(CELL_COLUMNS.index(c))) for c in (p, b, a))
-        return F.coalesce(
-            vp.isNotNull() & vb.isNotNull() & va.isNotNull() & (F.abs(va - (vp - vb)) > F.lit(tolerance)),
-            F.lit(False),
-        )
+    def broken(check):
+        p, b, a = (V.measure_decimal(check[x]) for x in "pba")
+        return F.coalesce(F.abs(a - (p - b)) > F.lit(tolerance), F.lit(False))
 
-    w = broken("Portfolio_weight", "Benchmark_weight", "Active_weight")
-    r = broken("Portfolio_return", "Benchmark_return", "Active_return")
-    which = F.when(w & r, F.lit("both")).when(w, F.lit("weight")).when(r, F.lit("return"))
-    return kept.select(*ROW_KEY, which.alias("which")).filter(F.col("which").isNotNull()).dropDuplicates(list(ROW_KEY))
+    # One lambda function reads both trios, so the numbers are parsed once however the filter is placed.
+    rows = kept.select(*ROW_KEY, F.filter(checks, broken)["name"].alias("names")).filter(F.size("names") > 0)
+    which = F.when(F.size("names") == len(trios), F.lit("both")).otherwise(F.get("names", F.lit(0)))
+    return rows.dropDuplicates(list(ROW_KEY)).select(*ROW_KEY, which.alias("which"))
 
 
 def effect_identity_check(sheet_rows: DataFrame, tolerance: float = 0.0001, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -167,14 +174,17 @@ def effect_identity_check(sheet_rows: DataFrame, tolerance: float = 0.0001, layo
     exceeds ``tolerance``. Copies of a row give one row.
     """
     kept = kept_body_rows(sheet_rows, layout)
-    sa, ss, ac = (
-        V.measure_decimal(cell(CELL_COLUMNS.index(c)))
-        for c in ("Sector_Allocation", "Security_Selection", "Active_returncontribution")
-    )
-    gap = sa + ss - ac
+    effects = F.struct(*[cell(CELL_COLUMNS.index(c)).alias(c) for c in ("Sector_Allocation", "Security_Selection", "Active_returncontribution")])
+
+    def gap(x):
+        sa, ss, ac = (V.measure_decimal(x[c]) for c in ("Sector_Allocation", "Security_Selection", "Active_returncontribution"))
+        return (sa + ss - ac).cast(SUM_TYPE)
+
+    gaps = F.filter(F.transform(F.array(effects), gap), lambda g: F.abs(g) > F.lit(tolerance))
     return (
-        kept.select(*ROW_KEY, "Portfolio_Code", "Reporting_Date", gap.cast(SUM_TYPE).alias("gap"))
-        .filter(F.abs(F.col("gap")) > F.lit(tolerance))
+        kept.select(*ROW_KEY, "Portfolio_Code", "Reporting_Date", gaps.alias("gaps"))
+        .filter(F.size("gaps") > 0)
+        .select(*ROW_KEY, "Portfolio_Code", "Reporting_Date", F.get("gaps", F.lit(0)).alias("gap"))
         .dropDuplicates(list(ROW_KEY))
     )
 

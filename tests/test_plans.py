@@ -7,6 +7,7 @@ import pytest
 from sheetlake.io import read_sheet_rows, read_table
 from sheetlake.operators.curate import curate_attribution
 from sheetlake.operators import analytics as A
+from sheetlake.operators import quality as Q
 from tests.sheets import frame, golden_rows
 
 
@@ -45,7 +46,7 @@ def test_top_k_limit_runs_before_the_exchange(spark, data_root):
     assert "WindowGroupLimit" in plan
 
 
-@pytest.mark.parametrize("report", [curate_attribution])
+@pytest.mark.parametrize("report", [curate_attribution, Q.active_identity_check, Q.effect_identity_check])
 def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, capsys, report):
     rows = frame(spark, golden_rows())
     spark.conf.set("spark.sql.adaptive.enabled", "false")
