@@ -3,8 +3,9 @@
 Four Parquet tables under one folder. ``holdings`` and ``names`` are partitioned like
 the curated lake, and a load replaces exactly the snapshots (portfolio and date) that
 it brings, so it must bring them whole. ``names`` keeps every name that a snapshot
-gives. ``portfolios`` and ``securities`` are drawn from all of it anew in each
-load: a name that a correction took back goes, and loading twice changes nothing.
+gives its portfolio; those of securities stand in the holdings. ``portfolios`` and
+``securities`` are drawn from all stored names anew in each load: a name that a
+correction took back goes, and loading twice changes nothing.
 """
 
 from __future__ import annotations
@@ -24,23 +25,29 @@ NAME_CELL = 2  # column C of the metadata row
 def holding_facts(sheet_rows: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Curated level-4 rows, each once."""
     holdings = curate_attribution(sheet_rows, layout, levels=(4,)).select(*CURATED_COLUMNS)
-    return holdings.dropDuplicates([*SHEET_KEY, "row_num"])
+    key = [*SHEET_KEY, "row_num"]
+    # The other columns travel through the grouping as one value.
+    rest = F.first(F.struct(*[c for c in CURATED_COLUMNS if c not in key])).alias("rest")
+    return holdings.groupBy(*key).agg(rest).select(*key, "rest.*").select(*CURATED_COLUMNS)
 
 
-def given_names(sheet_rows: DataFrame, holdings: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Every name that a report gives its portfolio or a security it holds, once per portfolio and date."""
+def given_names(sheet_rows: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Every name that a report gives its portfolio, once per portfolio and date."""
     titles = sheet_rows.where(F.col("row_num") == layout.metadata_row).select(*SHEET_KEY, cell(NAME_CELL).alias("name"))
-    portfolios = titles.join(usable_sheets(sheet_rows, layout), list(SHEET_KEY)).select(
+    dated = titles.join(usable_sheets(sheet_rows, layout), list(SHEET_KEY)).select(
         F.lit("portfolio").alias("of"), F.col("Portfolio_Code").alias("id"), "name", "Portfolio_Code", "Reporting_Date"
-    )
-    securities = holdings.where("CUSIP IS NOT NULL").select(
-        F.lit("security").alias("of"), F.col("CUSIP").alias("id"), F.col("Filter_Level_3").alias("name"), "Portfolio_Code", "Reporting_Date"
-    )
-    dated = portfolios.unionByName(securities).distinct()
+    ).distinct()
     parts = {"Year": date_year("Reporting_Date"), "Month": date_month("Reporting_Date"), "Day": date_day("Reporting_Date")}
     return dated.withColumns(parts)
 
 
+def security_names(holdings: DataFrame) -> DataFrame:
+    """The name that each holding gives its security."""
+    return holdings.where("CUSIP IS NOT NULL").select(
+        F.lit("security").alias("of"), F.col("CUSIP").alias("id"), F.col("Filter_Level_3").alias("name"), "Reporting_Date"
+    )
+
+
 def latest_names(names: DataFrame, of: str, id_column: str, name_column: str) -> DataFrame:
     """One row per portfolio or security with the name of the latest date that gives any (ties: the least name).
 
@@ -55,11 +62,12 @@ def load_warehouse(sheet_rows: DataFrame, uri: str, layout: ReportLayout = DEFAU
     spark = sheet_rows.sparkSession
     facts = holding_facts(sheet_rows, layout)
     publish_snapshot(facts, f"{uri}/holdings")
-    names = given_names(sheet_rows, facts, layout)
+    names = given_names(sheet_rows, layout)
     publish_snapshot(names, f"{uri}/names")
     stored = read_partitioned(spark, f"{uri}/names", names.schema, SNAPSHOT_PARTITIONS)
     latest_names(stored, "portfolio", "Portfolio_Code", "portfolio_name").write.mode("overwrite").parquet(f"{uri}/portfolios")
-    latest_names(stored, "security", "CUSIP", "security_name").write.mode("overwrite").parquet(f"{uri}/securities")
+    holdings = read_partitioned(spark, f"{uri}/holdings", facts.schema, SNAPSHOT_PARTITIONS)
+    latest_names(security_names(holdings), "security", "CUSIP", "security_name").write.mode("overwrite").parquet(f"{uri}/securities")
 
 
 def named_holdings(spark: SparkSession, uri: str, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:

@@ -203,3 +203,10 @@ def test_warehouse_keeps_the_latest_names_and_survives_a_second_load(spark, tmp_
     # A correction takes the latest names back.
     W.load_warehouse(_report(spark, "b.xlsx", None, "30-JUL-2021", " "), uri)
     assert {names[1:] for names in tables()[1] if names[0] != "d.xlsx"} == {("Old Fund", "Old Name")}
+
+
+def test_warehouse_takes_security_names_from_the_stored_holdings(spark, tmp_path):
+    uri = f"file://{tmp_path}/warehouse"
+    W.load_warehouse(_report(spark, "a.xlsx", "Fund", "30-JUN-2021", "Name"), uri)
+    assert [(r["of"], r["name"]) for r in spark.read.parquet(f"{uri}/names").collect()] == [("portfolio", "Fund")]
+    assert [r.security_name for r in spark.read.parquet(f"{uri}/securities").collect()] == ["Name"]
