@@ -58,6 +58,48 @@ def test_sheet_waits_for_its_last_row_and_a_batch_can_run_again(spark, tmp_path)
     assert want and _bag(SS.read_curated_stream_output(spark, out).collect(), cols) == want
 
 
+def test_row_count_may_come_in_a_closing_record(spark, tmp_path):
+    rows = frame(spark, golden_rows(), path="d.zip!/Active_Attribution/P.xlsx")
+    closing = rows.groupBy(*SS.SHEET_KEY).agg(F.count("row_num").alias("rows_in_sheet"))
+    records = rows.unionByName(closing, allowMissingColumns=True).select(*SS.SHEET_STREAM_SCHEMA.names)
+    odd, even, last = (records.where(c) for c in ("row_num % 2 = 1", "row_num % 2 = 0", "row_num IS NULL"))
+    cols = ["row_num", "Unique_id", "Active_weight"]
+    want = _bag(curate_attribution(rows).collect(), cols)
+    assert want
+    for name, batches in {"closed_last": (odd, even, last), "closed_first": (last, odd, even)}.items():
+        staging, out = str(tmp_path / name / "staging"), str(tmp_path / name / "out")
+        for i, batch in enumerate(batches):
+            SS.curate_batch(batch, i, staging, out)
+            assert (SS.read_curated_stream_output(spark, out).count() > 0) == (i == 2)
+        assert _bag(SS.read_curated_stream_output(spark, out).collect(), cols) == want
+
+
+def test_rows_of_finished_sheets_are_joined_once(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def curate(*args, **options):
+        curated = curate_attribution(*args, **options)
+        plans.append(curated._jdf.queryExecution().optimizedPlan().toString())
+        return curated
+
+    monkeypatch.setattr(SS, "curate_attribution", curate)
+    rows = frame(spark, golden_rows()).withColumn("rows_in_sheet", F.lit(len(golden_rows())).cast("long"))
+    SS.curate_batch(rows, 0, str(tmp_path / "staging"), str(tmp_path / "out"))
+    assert [plan.count("Join ") for plan in plans] == [1]
+
+
+def test_sheet_sent_again_is_curated_from_its_new_rows(spark, tmp_path):
+    first, other = (
+        frame(spark, golden_rows(), path=p).withColumn("rows_in_sheet", F.lit(len(golden_rows())).cast("long")) for p in ("a.xlsx", "b.xlsx")
+    )
+    staging, out = str(tmp_path / "staging"), str(tmp_path / "out")
+    SS.curate_batch(first.unionByName(other.where("row_num % 2 = 0")), 0, staging, out)
+    SS.curate_batch(first.unionByName(other.where("row_num % 2 = 1")), 1, staging, out)
+    want = curate_attribution(first.drop("rows_in_sheet")).count()
+    counts = {(r.source_path, r.batch_id): r["count"] for r in SS.read_curated_stream_output(spark, out).groupBy("source_path", "batch_id").count().collect()}
+    assert want and counts == {("a.xlsx", 0): want, ("a.xlsx", 1): want, ("b.xlsx", 1): want}
+
+
 def test_ledger_stream_writes_only_changed_paths(spark, tmp_path):
     t = dt.datetime(2021, 1, 1)
     src, out, ckpt = (str(tmp_path / p) for p in ("src", "out", "ckpt"))
