@@ -95,11 +95,15 @@ def curate_batch(batch: DataFrame, batch_id: int, staging_uri: str, out_uri: str
     arrived = spark.read.schema(SHEET_STREAM_SCHEMA).parquet(f"{rows_uri}/batch_id={batch_id}")
     count_arrivals(arrived, batch_id, before).write.mode("overwrite").parquet(f"{counts_uri}/batch_id={batch_id}")
 
-    complete = complete_sheets(counts.parquet(f"{counts_uri}/batch_id={batch_id}"))
-    needed = [r.batch_id for r in complete.select("batch_id").distinct().collect()]
-    staged = spark.read.schema(STAGED_SCHEMA).parquet(rows_uri).where(F.col("batch_id").isin(needed))
-    curated = curate_attribution(staged, facts=complete, sheet_key=("batch_id", *SHEET_KEY))
-    curated.select(*CURATED_COLUMNS).write.mode("overwrite").parquet(f"{out_uri}/batch_id={batch_id}")
+    # Once cached, the finished sheets have a known size: Spark broadcasts a few of them, and shuffles staged rows only for many.
+    complete = complete_sheets(counts.parquet(f"{counts_uri}/batch_id={batch_id}")).persist()
+    try:
+        needed = [r.batch_id for r in complete.select("batch_id").distinct().collect()]
+        staged = spark.read.schema(STAGED_SCHEMA).parquet(rows_uri).where(F.col("batch_id").isin(needed))
+        curated = curate_attribution(staged, facts=complete, sheet_key=("batch_id", *SHEET_KEY))
+        curated.select(*CURATED_COLUMNS).write.mode("overwrite").parquet(f"{out_uri}/batch_id={batch_id}")
+    finally:
+        complete.unpersist()
 
 
 def start_sheet_stream(
